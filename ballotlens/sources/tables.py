@@ -36,3 +36,13 @@ def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTING_PAGES)
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern for streaming reads of a table: the table's folder, or
+    for a single-file table a pattern matching just that file (a file stream
+    source needs a folder or a pattern)."""
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"

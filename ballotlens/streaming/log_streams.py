@@ -1,0 +1,120 @@
+"""Structured Streaming jobs over log lines as they arrive.
+
+Lines may arrive in any order and any split into micro-batches, and a line
+may arrive again (a re-appended delivery). Each job's final result depends
+only on the set of distinct lines seen.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ballotlens.functions.markers import END_MARKER
+from ballotlens.functions.scalars import device_key, state_from_source
+from ballotlens.operators import votes
+from ballotlens.sinks.versioned import commit_version, read_current
+from ballotlens.sources.event_log import parse_event_log
+from ballotlens.streaming.workspace import committed_batches, read_batches, write_batch
+
+KEPT_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("level", T.StringType()),
+    T.StructField("device_id", T.IntegerType()),
+    T.StructField("app", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("check_code", T.StringType()),
+])
+
+
+def _lines_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None) -> DataFrame:
+    schema = spark.read.parquet(source_glob).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_glob)
+
+
+def stream_vote_counts(spark: SparkSession, source_glob: str, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running counted votes per machine. Counted-vote lines are
+    de-duplicated by (source, line_no) in streaming state, so a line arriving
+    again is never counted twice, and the state is restored from the
+    checkpoint on restart. Each batch replaces the published counts."""
+    table = f"{root}/counts"
+    ends = parse_event_log(_lines_stream(spark, source_glob, max_files_per_trigger)).where(
+        (F.col("message") == END_MARKER) & F.col("device_id").isNotNull())
+    counts = ends.select("source", "line_no", "device_id").dropDuplicates(["source", "line_no"]) \
+        .groupBy("device_id").agg(F.count(F.lit(1)).alias("votes"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        commit_version(batch, table)
+
+    (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True).foreachBatch(publish).start().awaitTermination())
+    current = read_current(spark, table)
+    return current if current is not None else spark.createDataFrame([], "device_id int, votes bigint")
+
+
+def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, limit_sec: int = 5,
+                            min_count: int = 10, cutoff: str = votes.DEFAULT_CUTOFF,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the fast-vote report current as lines arrive.
+
+    Each batch stores its kept voting lines, then recomputes the report rows
+    of the machines it touched from all their stored lines (so pairs split
+    across batches, and pairs broken by a late line, come out right) and
+    commits a new report version: the untouched machines' rows plus the
+    recomputed ones.
+    """
+    kept_table, report_table = f"{root}/kept", f"{root}/report"
+    stream = _lines_stream(spark, source_glob, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = votes.keep_vote_markers(parse_event_log(batch), cutoff=cutoff).select(*KEPT_SCHEMA.fieldNames())
+        write_batch(kept.dropDuplicates(["source", "line_no"]), kept_table, batch_id)
+        ids = [i for i in committed_batches(spark, kept_table) if i <= batch_id]
+        stored = read_batches(spark, kept_table, KEPT_SCHEMA, ids).withColumn("k", device_key("device_id"))
+        touched = read_batches(spark, kept_table, KEPT_SCHEMA, [batch_id]).select(
+            device_key("device_id").alias("k")).distinct()
+        lines = stored.join(touched, "k", "left_semi").drop("k")
+        pairs = votes.vote_pairs(lines, cutoff=cutoff)
+        fresh = votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count)
+        current = read_current(spark, report_table)
+        if current is None:
+            merged = fresh
+        else:
+            kept_rows = current.withColumn("k", device_key("device_id")).join(touched, "k", "left_anti").drop("k")
+            merged = kept_rows.unionByName(fresh)
+        commit_version(merged, report_table)
+
+    (stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+        .foreachBatch(handle).start().awaitTermination())
+    current = read_current(spark, report_table)
+    if current is None:
+        return spark.createDataFrame([], "device_id int, duration_sec bigint, occurrences bigint")
+    return current.orderBy(F.desc("occurrences"), "device_id", "duration_sec")
+
+
+def stream_windowed_votes(spark: SparkSession, source_glob: str, root: str, window: str = "10 minutes",
+                          lateness: str = "30 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counted votes per state in event-time windows. A window is final once
+    the watermark (latest event time seen minus ``lateness``) passes its end;
+    later lines for it are dropped, and only final windows are written.
+    Copies of a line within the lateness allowance are counted once."""
+    out = f"{root}/windows"
+    ends = parse_event_log(_lines_stream(spark, source_glob, max_files_per_trigger)).where(
+        (F.col("message") == END_MARKER) & F.col("event_ts").isNotNull())
+    counted = (ends.withWatermark("event_ts", lateness)
+               .dropDuplicatesWithinWatermark(["source", "line_no"])
+               .groupBy(state_from_source("source").alias("state"), F.window("event_ts", window).alias("w"))
+               .agg(F.count(F.lit(1)).alias("votes"))
+               .select("state", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "votes"))
+    (counted.writeStream.outputMode("append").format("parquet").option("path", out)
+        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+        .start().awaitTermination())
+    return spark.read.parquet(out)
