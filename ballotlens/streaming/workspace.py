@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _BATCH_PREFIX = "batch_id="
+# Layout version of job folders; bumped when a job's stored layout changes,
+# so a new release never resumes from state it cannot read.
+LAYOUT_VERSION = "v1"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,7 +43,7 @@ def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job over one input folder: rerunning the job
     on the same input resumes from its checkpoint."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/ballotlens/{job}/{key}"
+    return f"{shared_root(spark)}/ballotlens/{LAYOUT_VERSION}/{job}/{key}"
 
 
 def _fs(spark: SparkSession, path: str):
