@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ballotlens.functions.markers import END_MARKER, HEADER_PREFIXES, START_MARKER
 
-TIMESTAMP_FORMAT = "dd/MM/yyyy HH:mm:ss"
-_TIMESTAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIMESTAMP_SHAPE = (
+    r"^(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+)
 _INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 # Key used for "no machine code": outside the 32-bit range, so it can never
 # collide with a parsed code, and it lets NULL codes form one ordinary group.
@@ -23,22 +24,26 @@ def _col(c: Column | str) -> Column:
 def parse_timestamp(text: Column | str) -> Column:
     """Read ``dd/MM/yyyy HH:mm:ss`` as a UTC timestamp; anything else is NULL.
 
-    The shape check rejects one-digit fields and padding; the strict parser
-    then rejects impossible dates such as 31/02 or hour 25. The fields are
-    rebuilt with ``try_make_timestamp`` in UTC so the result does not depend
-    on the session time zone.
+    The pattern admits only two-digit day, month, hour, minute and second in
+    range and a four-digit year; the day is then checked against the month's
+    length (leap years included), so 31/02 or hour 25 give NULL. The instant
+    is built arithmetically from the parts (UTC, whatever the session time
+    zone), which keeps the whole parse in generated code.
     """
     t = _col(text)
-    ok = t.rlike(_TIMESTAMP_SHAPE) & F.try_to_timestamp(t, F.lit(TIMESTAMP_FORMAT)).isNotNull()
+    shape = t.rlike(_TIMESTAMP_SHAPE)
 
     def part(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).cast("int")
 
-    built = F.try_make_timestamp(
-        part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2),
-        F.substring(t, 18, 2).cast("decimal(16,6)"), F.lit("UTC"),
-    )
-    return F.when(ok, built)
+    year, month, day = part(7, 4), part(4, 2), part(1, 2)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+                  .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
+    seconds = (F.unix_date(F.make_date(year, month, day)).cast("long") * 86400
+               + part(12, 2) * 3600 + part(15, 2) * 60 + part(18, 2))
+    valid = F.when(shape, (year >= 1) & (day <= month_days))
+    return F.when(valid, F.timestamp_seconds(seconds))
 
 
 def parse_device_id(text: Column | str) -> Column:

@@ -64,17 +64,20 @@ def line_chunks(df: DataFrame, line_col: str = "line_no", chunk_rows: int = DEFA
 
 
 def time_chunks(df: DataFrame, keys: list[str], ts_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                chunk_col: str = "chunk", max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
+                chunk_col: str = "chunk", max_split_keys: int = MAX_SPLIT_KEYS,
+                sizing: DataFrame | None = None) -> DataFrame:
     """Chunk each key's rows by time, splitting only keys with many rows.
 
     A key with more than ``threshold`` rows gets chunks of a fixed width in
     whole seconds, sized so that a chunk holds about ``threshold`` rows on
     average; every other key is one chunk. The threshold is raised when needed
     so that at most ``max_split_keys`` keys are split, which bounds the size
-    of the broadcast table. Rows with a NULL time go to chunk 0.
+    of the broadcast table. Rows with a NULL time go to chunk 0. Statistics
+    come from ``sizing`` when given (any frame with the same keys and time
+    column whose counts approximate ``df``'s).
     """
     epoch = F.unix_seconds(F.col(ts_col))
-    stats = df.groupBy(*keys).agg(
+    stats = (df if sizing is None else sizing).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"), F.min(epoch).alias("__lo"), F.max(epoch).alias("__hi")
     )
     total = stats.agg(F.sum("__n")).first()[0] or 0

@@ -35,6 +35,10 @@ PAIR_COLUMNS = (
     "device_id", "start_source", "start_line_no", "end_source", "end_line_no",
     "start_ts", "end_ts", "duration_sec",
 )
+# Columns the pairing and session scans need from typed lines.
+MARKER_COLUMNS = ("source", "line_no", "event_ts", "device_id", "message", "is_start", "is_end")
+SEQUENCE_COLUMNS = ("source", "line_no", "event_ts", "device_id", "message")
+
 SESSION_COLUMNS = (
     "source", "end_line_no", "start_line_no", "device_id", *HEADERS,
     "start_ts", "end_ts", "duration_sec", "elapsed_sec_part",
@@ -68,17 +72,21 @@ def keep_vote_markers(
     )
 
 
-def attach_next_marker(kept: DataFrame, keys: tuple[str, ...] = (), chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def attach_next_marker(kept: DataFrame, keys: tuple[str, ...] = (), chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                       sizing: DataFrame | None = None) -> DataFrame:
     """Give each kept line the next kept line of its machine (NULL machine
     codes form one group) in order of time, then source, then line number.
 
     Adds ``next`` = struct(event_ts, source, line_no, message, is_end), NULL
     on a machine's last line. Busy machines are split into time chunks so no
-    task holds a whole machine.
+    task holds a whole machine; chunk sizes are estimated from ``sizing``
+    (by default ``kept`` itself), which may be a cheaper superset such as the
+    kept lines before copies are removed.
     """
     k = kept.withColumn("dev_key", device_key("device_id"))
     group = [*keys, "dev_key"]
-    k = time_chunks(k, group, "event_ts", chunk_rows=chunk_rows)
+    sizer = None if sizing is None else sizing.withColumn("dev_key", device_key("device_id"))
+    k = time_chunks(k, group, "event_ts", chunk_rows=chunk_rows, sizing=sizer)
     nxt = F.struct("event_ts", "source", "line_no", "message", "is_end")
     return scan_sequence(k, group, "chunk", ["event_ts", "source", "line_no"], nexts={"next": nxt})
 
@@ -102,9 +110,12 @@ def pair_adjacent_events(with_next: DataFrame, keys: tuple[str, ...] = ()) -> Da
 
 
 def vote_pairs(typed: DataFrame, cutoff: str = DEFAULT_CUTOFF, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Adjacent enabled-to-counted pairs over typed log lines."""
-    kept = keep_vote_markers(unique_lines(typed), cutoff=cutoff)
-    return pair_adjacent_events(attach_next_marker(kept, chunk_rows=chunk_rows))
+    """Adjacent enabled-to-counted pairs over typed log lines (copies counted
+    once). Lines are filtered and narrowed before copies are removed, so only
+    kept marker lines are shuffled."""
+    kept = keep_vote_markers(typed, cutoff=cutoff).select(*MARKER_COLUMNS)
+    sizing = kept.select("device_id", "event_ts")
+    return pair_adjacent_events(attach_next_marker(unique_lines(kept), chunk_rows=chunk_rows, sizing=sizing))
 
 
 def fast_vote_counts(pairs: DataFrame, limit_sec: int = 5, min_count: int = 10,
@@ -174,4 +185,5 @@ def sessions_from_sequence(seq: DataFrame) -> DataFrame:
 
 def vote_sessions(typed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per-file vote sessions over typed log lines (copies counted once)."""
-    return sessions_from_sequence(file_sequence(unique_lines(typed), chunk_rows=chunk_rows))
+    narrow = unique_lines(typed.select(*SEQUENCE_COLUMNS))
+    return sessions_from_sequence(file_sequence(narrow, chunk_rows=chunk_rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotlens.operators.votes import unique_lines
 from ballotlens.sources.event_log import parse_event_log
 from ballotlens.sources.tables import log_lines
 
@@ -18,3 +19,13 @@ def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log lines with time and machine code parsed."""
     prepare_session(spark)
     return parse_event_log(log_lines(spark, data_dir))
+
+
+def unique_typed_log(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed log lines, one per (source, line_no). With ``columns`` only
+    those (plus source and line_no) are kept before copies are removed, so
+    the shuffle carries parsed, narrow rows."""
+    typed = typed_log(spark, data_dir)
+    if columns:
+        typed = typed.select("source", "line_no", *columns)
+    return unique_lines(typed)

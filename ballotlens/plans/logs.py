@@ -16,7 +16,7 @@ from ballotlens.functions.scalars import (
 )
 from ballotlens.operators import votes
 from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS
-from ballotlens.plans.common import prepare_session, typed_log
+from ballotlens.plans.common import prepare_session, typed_log, unique_typed_log
 from ballotlens.plans.oracle_sql import (
     CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, SESSIONS_CTE, STATE_OF_SOURCE, with_ctes,
 )
@@ -86,7 +86,7 @@ FROM uniq WHERE event_ts IS NULL OR device_id IS NULL OR message IS NULL"""
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, and how many have an unparsable time or machine code,
     no message, or neither message nor check code."""
-    u = votes.unique_lines(typed_log(spark, data_dir))
+    u = unique_typed_log(spark, data_dir)
 
     def n(cond):
         return F.count_if(cond).cast("bigint")
@@ -115,8 +115,9 @@ FROM uniq GROUP BY source"""
 def next_event(spark: SparkSession, data_dir: str, cutoff: str = votes.DEFAULT_CUTOFF,
                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each kept voting line with the next kept line of its machine."""
-    kept = votes.keep_vote_markers(votes.unique_lines(typed_log(spark, data_dir)), cutoff=cutoff)
-    nxt = votes.attach_next_marker(kept, chunk_rows=chunk_rows)
+    kept = votes.keep_vote_markers(typed_log(spark, data_dir), cutoff=cutoff)
+    nxt = votes.attach_next_marker(votes.unique_lines(kept), chunk_rows=chunk_rows,
+                                   sizing=kept.select("device_id", "event_ts"))
     return nxt.select(
         "source", "line_no", "device_id", "event_ts", "message",
         F.col("next.message").alias("next_message"), F.col("next.event_ts").alias("next_ts"),
@@ -158,14 +159,15 @@ def fast_vote_report_by_round(spark: SparkSession, data_dir: str, limit_sec: int
                               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The fast-vote report per election round, each with its own cutoff
     (that round's election day); lines of files without a tag are left out."""
-    typed = votes.unique_lines(typed_log(spark, data_dir)).withColumn("round", round_from_source("source"))
+    typed = typed_log(spark, data_dir).withColumn("round", round_from_source("source"))
     cut = F.lit(None).cast("timestamp")
     for rnd, day in ROUND_ELECTION_DAY.items():
         cut = F.when(F.col("round") == rnd, utc_timestamp(day)).otherwise(cut)
     typed = typed.where(F.col("round").isNotNull() & (F.col("event_ts") >= cut))
-    kept = votes.keep_vote_markers(typed, cutoff="1970-01-01 00:00:00")
-    pairs = votes.pair_adjacent_events(votes.attach_next_marker(kept, keys=("round",), chunk_rows=chunk_rows),
-                                       keys=("round",))
+    kept = votes.keep_vote_markers(typed, cutoff="1970-01-01 00:00:00").select("round", *votes.MARKER_COLUMNS)
+    nxt = votes.attach_next_marker(votes.unique_lines(kept), keys=("round",), chunk_rows=chunk_rows,
+                                   sizing=kept.select("round", "device_id", "event_ts"))
+    pairs = votes.pair_adjacent_events(nxt, keys=("round",))
     return votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count, keys=("round",))
 
 
@@ -283,7 +285,8 @@ FROM g GROUP BY device_id, run HAVING count(*) >= 3 AND any_value(duration_sec)
 def header_context(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every line classified, with the latest value of each location header
     seen so far in its file."""
-    seq = votes.file_sequence(votes.unique_lines(typed_log(spark, data_dir)), starts=False, chunk_rows=chunk_rows)
+    seq = votes.file_sequence(unique_typed_log(spark, data_dir, ("message",)), starts=False,
+                              chunk_rows=chunk_rows)
     return seq.select("source", "line_no", "kind", *HEADERS)
 
 
@@ -342,7 +345,8 @@ SELECT source, end_line_no, end_ts, device_id FROM sessions WHERE start_line_no
 
 def clock_regressions(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Lines whose time is earlier than the previous timed line of the file."""
-    seq = votes.file_sequence(votes.unique_lines(typed_log(spark, data_dir)), headers=False, starts=False,
+    seq = votes.file_sequence(unique_typed_log(spark, data_dir, ("event_ts", "message")), headers=False,
+                              starts=False,
                               clock=True, chunk_rows=chunk_rows)
     back = seq.where(F.col("event_ts").isNotNull() & (F.col("event_ts") < F.col("prev_ref.event_ts")))
     return back.select(
@@ -364,7 +368,8 @@ FROM t WHERE event_ts < prev_ts"""
 def abandoned_votes(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Start lines with no end line before the next start line or the end of
     the file."""
-    seq = votes.file_sequence(votes.unique_lines(typed_log(spark, data_dir)), starts=False, lookahead=True,
+    seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), starts=False,
+                              lookahead=True,
                               chunk_rows=chunk_rows)
     starts = seq.where(F.col("kind") == "start")
     abandoned = starts.where(
@@ -393,7 +398,7 @@ WHERE m.next_kind IS NULL OR m.next_kind = 'start'"""
 def header_changes_during_vote(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Sessions during which a location header changed between the start
     line and the end line, one row per changed header."""
-    seq = votes.file_sequence(votes.unique_lines(typed_log(spark, data_dir)), chunk_rows=chunk_rows)
+    seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), chunk_rows=chunk_rows)
     ends = votes.sessions_from_sequence(seq).where(F.col("start_line_no").isNotNull())
     at_start = seq.where(F.col("kind") == "start").select(
         "source", F.col("line_no").alias("start_line_no"), *[F.col(h).alias("s_" + h) for h in HEADERS]
