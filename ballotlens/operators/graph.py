@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballotlens.runtime import shared_root
+
 
 def bipartite_components(
     left: DataFrame, edges: DataFrame, left_col: str, right_col: str, max_rounds: int = 64
@@ -28,6 +30,7 @@ def bipartite_components(
     """
     labels = left.select(F.col(left_col).alias("node"), F.col(left_col).alias("component"))
     e = edges.select(F.col(left_col).alias("node"), F.col(right_col).alias("right"))
+    shared_root(left.sparkSession)
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         right_lab = e.join(labels, "node").groupBy("right").agg(F.min("component").alias("r_comp"))

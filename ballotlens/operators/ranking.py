@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotlens.runtime import shared_root
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number rows 1, 2, 3, ... in ``order`` (no ties, no gaps).
@@ -16,6 +18,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     """
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
+    shared_root(df.sparkSession)
     sorted_df = sorted_df.checkpoint()
     counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     offsets = counts.select(

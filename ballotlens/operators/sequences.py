@@ -27,6 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotlens.runtime import shared_root
+
 # Rows per chunk of a log file (by line number), and the row count above which
 # a machine's time-ordered sequence is split into time chunks.
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -56,44 +58,55 @@ def _tmp(name: str) -> str:
 
 
 def line_chunks(df: DataFrame, line_col: str = "line_no", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                chunk_col: str = "chunk") -> DataFrame:
+                chunk_col: str = "chunk") -> tuple[DataFrame, bool]:
     """Chunk a file's lines by line number: lines 1..n go to chunk 0, the
-    next n to chunk 1, and so on. Line numbers are dense, so no statistics are
-    needed."""
-    return df.withColumn(chunk_col, F.floor((F.col(line_col) - 1) / F.lit(chunk_rows)).cast("long"))
+    next n to chunk 1, and so on. Line numbers are dense, so no per-file
+    statistics are needed; one ``max(line_no)`` tells whether any file
+    spans more than one chunk. Returns (chunked frame, single_chunk)."""
+    top = df.agg(F.max(line_col)).first()[0]
+    single = top is None or top <= chunk_rows
+    if single:
+        return df.withColumn(chunk_col, F.lit(0).cast("long")), True
+    return df.withColumn(chunk_col, F.floor((F.col(line_col) - 1) / F.lit(chunk_rows)).cast("long")), False
 
 
 def time_chunks(df: DataFrame, keys: list[str], ts_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                 chunk_col: str = "chunk", max_split_keys: int = MAX_SPLIT_KEYS,
-                sizing: DataFrame | None = None) -> DataFrame:
+                sizing: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Chunk each key's rows by time, splitting only keys with many rows.
 
     A key with more than ``threshold`` rows gets chunks of a fixed width in
     whole seconds, sized so that a chunk holds about ``threshold`` rows on
     average; every other key is one chunk. The threshold is raised when needed
     so that at most ``max_split_keys`` keys are split, which bounds the size
-    of the broadcast table. Rows with a NULL time go to chunk 0. Statistics
-    come from ``sizing`` when given (any frame with the same keys and time
-    column whose counts approximate ``df``'s).
+    of the table of split keys (collected, then broadcast). Rows with a NULL
+    time go to chunk 0. Statistics come from ``sizing`` when given (any frame
+    with the same keys and time column whose counts approximate ``df``'s).
+    Returns (chunked frame, single_chunk).
     """
     epoch = F.unix_seconds(F.col(ts_col))
     stats = (df if sizing is None else sizing).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"), F.min(epoch).alias("__lo"), F.max(epoch).alias("__hi")
     )
+    # One row per key; kept so the two small actions below read it once.
+    shared_root(df.sparkSession)
+    stats = stats.checkpoint()
     total = stats.agg(F.sum("__n")).first()[0] or 0
     threshold = max(int(chunk_rows), int(math.ceil(total / max_split_keys)))
-    split = stats.where(F.col("__n") > threshold).select(
-        *keys,
-        F.greatest(
-            F.lit(1),
-            F.ceil((F.col("__hi") - F.col("__lo") + 1) * F.lit(threshold) / F.col("__n")),
-        ).cast("long").alias("__width"),
-    )
-    # ``split`` has at most total / threshold <= max_split_keys rows.
+    width = F.greatest(
+        F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) * F.lit(threshold) / F.col("__n"))
+    ).cast("long").alias("__width")
+    # At most total / threshold <= max_split_keys rows.
+    split_rows = stats.where(F.col("__n") > threshold).select(*keys, width).collect()
+    if not split_rows:
+        return df.withColumn(chunk_col, F.lit(0).cast("long")), True
+    key_types = {f.name: f.dataType for f in df.schema.fields}
+    schema = ", ".join(f"{k} {key_types[k].simpleString()}" for k in keys) + ", __width long"
+    split = df.sparkSession.createDataFrame([tuple(r) for r in split_rows], schema)
     chunked = df.join(F.broadcast(split), list(keys), "left")
     return chunked.withColumn(
         chunk_col, F.coalesce(F.floor(epoch / F.col("__width")), F.lit(0)).cast("long")
-    ).drop("__width")
+    ).drop("__width"), False
 
 
 def scan_sequence(
@@ -103,6 +116,7 @@ def scan_sequence(
     order: list[str],
     carries: list[Carry] = (),
     nexts: dict[str, Column] | None = None,
+    single_chunk: bool = False,
 ) -> DataFrame:
     """Carry values along each key's sequence in ``order``, chunk by chunk.
 
@@ -110,7 +124,9 @@ def scan_sequence(
     :class:`Carry`); ``nexts`` maps output names to columns whose value on the
     following row is wanted (``lead``), across chunk boundaries; they must be
     non-NULL (use a struct). ``order`` must be unique within a key, so copies
-    of a row are removed before the scan.
+    of a row are removed before the scan. With ``single_chunk`` (every key is
+    one chunk) nothing is carried between chunks and the summary step is
+    skipped.
     """
     nexts = dict(nexts or {})
     staged = df
@@ -131,6 +147,8 @@ def scan_sequence(
         aggs.append(F.min(F.struct(*order_struct_fields, F.col(_tmp(name)).alias("v"))).alias(name))
 
     result = staged
+    if single_chunk:
+        aggs = []
     if aggs:
         summary = staged.groupBy(*keys, chunk).agg(*aggs)
         asc = Window.partitionBy(*keys).orderBy(F.col(chunk).asc())

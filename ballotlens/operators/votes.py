@@ -61,11 +61,12 @@ def keep_vote_markers(
     """Voting lines at or after ``cutoff`` whose message contains the start
     or end marker (case-sensitive substrings), flagged ``is_start``/``is_end``.
     Filtering comes first, so unrelated lines never break a pair."""
+    # Cheap tests first: the time test repeats the parse, so it runs only on
+    # marker lines. A NULL time fails the comparison.
     kept = typed.where(
         (F.col("app") == app)
-        & F.col("event_ts").isNotNull()
-        & (F.col("event_ts") >= utc_timestamp(cutoff))
         & (F.col("message").contains(start_marker) | F.col("message").contains(end_marker))
+        & (F.col("event_ts") >= utc_timestamp(cutoff))
     )
     return kept.withColumn("is_start", F.col("message").contains(start_marker)).withColumn(
         "is_end", F.col("message").contains(end_marker)
@@ -86,9 +87,10 @@ def attach_next_marker(kept: DataFrame, keys: tuple[str, ...] = (), chunk_rows:
     k = kept.withColumn("dev_key", device_key("device_id"))
     group = [*keys, "dev_key"]
     sizer = None if sizing is None else sizing.withColumn("dev_key", device_key("device_id"))
-    k = time_chunks(k, group, "event_ts", chunk_rows=chunk_rows, sizing=sizer)
+    k, single = time_chunks(k, group, "event_ts", chunk_rows=chunk_rows, sizing=sizer)
     nxt = F.struct("event_ts", "source", "line_no", "message", "is_end")
-    return scan_sequence(k, group, "chunk", ["event_ts", "source", "line_no"], nexts={"next": nxt})
+    return scan_sequence(k, group, "chunk", ["event_ts", "source", "line_no"], nexts={"next": nxt},
+                         single_chunk=single)
 
 
 def pair_adjacent_events(with_next: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -147,7 +149,7 @@ def file_sequence(
     ``next_start``/``next_end`` = line numbers of the next start and end
     lines after it (``lookahead``). State never crosses files.
     """
-    df = line_chunks(typed_unique.withColumn("kind", classify_message("message")), chunk_rows=chunk_rows)
+    df, single = line_chunks(typed_unique.withColumn("kind", classify_message("message")), chunk_rows=chunk_rows)
     carries: list[Carry] = []
     if headers:
         for name, _ in HEADER_PREFIXES:
@@ -163,7 +165,7 @@ def file_sequence(
                              inclusive=False, backward=True))
         carries.append(Carry("next_end", F.when(F.col("kind") == "end", F.col("line_no")),
                              inclusive=False, backward=True))
-    return scan_sequence(df, ["source"], "chunk", ["line_no"], carries).drop("chunk")
+    return scan_sequence(df, ["source"], "chunk", ["line_no"], carries, single_chunk=single).drop("chunk")
 
 
 def sessions_from_sequence(seq: DataFrame) -> DataFrame:

@@ -238,16 +238,17 @@ def repeated_duration_streaks(spark: SparkSession, data_dir: str, limit_sec: int
 
     pairs = votes.vote_pairs(typed_log(spark, data_dir), chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
     order = ["start_ts", "start_source", "start_line_no"]
-    chunked = time_chunks(pairs, ["device_id"], "start_ts", chunk_rows=chunk_rows)
+    chunked, single = time_chunks(pairs, ["device_id"], "start_ts", chunk_rows=chunk_rows)
     prev = scan_sequence(chunked, ["device_id"], "chunk", order,
-                         [Carry("prev_duration", F.struct("duration_sec"), inclusive=False)])
+                         [Carry("prev_duration", F.struct("duration_sec"), inclusive=False)], single_chunk=single)
     flagged = prev.withColumn(
         "run_head",
         F.when(F.col("prev_duration").isNull()
                | (F.col("prev_duration.duration_sec") != F.col("duration_sec")),
                F.struct("start_ts", "start_source", "start_line_no")),
     ).drop("prev_duration")
-    runs = scan_sequence(flagged, ["device_id"], "chunk", order, [Carry("head", F.col("run_head"))])
+    runs = scan_sequence(flagged, ["device_id"], "chunk", order, [Carry("head", F.col("run_head"))],
+                         single_chunk=single)
     streaks = runs.groupBy("device_id", "head").agg(
         F.first("duration_sec").alias("duration_sec"),
         F.count(F.lit(1)).alias("length"),
@@ -426,9 +427,9 @@ def idle_gaps(spark: SparkSession, data_dir: str, long_gap_sec: int = 1800,
     from ballotlens.operators.sequences import line_chunks, scan_sequence
 
     s = sessions(spark, data_dir, chunk_rows=chunk_rows)
-    chunked = line_chunks(s, line_col="end_line_no", chunk_rows=chunk_rows)
+    chunked, single = line_chunks(s, line_col="end_line_no", chunk_rows=chunk_rows)
     nxt = scan_sequence(chunked, ["source"], "chunk", ["end_line_no"],
-                        nexts={"next": F.struct("start_line_no", "start_ts")})
+                        nexts={"next": F.struct("start_line_no", "start_ts")}, single_chunk=single)
     gap = F.when(
         F.col("end_ts").isNotNull() & F.col("next.start_ts").isNotNull()
         & (F.col("next.start_line_no") > F.col("end_line_no")),

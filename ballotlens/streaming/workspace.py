@@ -10,35 +10,18 @@ exists. That gives exactly-once results with plain Parquet files.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ballotlens.runtime import shared_root
+
 _BATCH_PREFIX = "batch_id="
 # Layout version of job folders; bumped when a job's stored layout changes,
 # so a new release never resumes from state it cannot read.
 LAYOUT_VERSION = "v1"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Only a local session without that setting gets a fresh temporary folder
-    of its own (and it is recorded as the session's checkpoint folder).
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-    root = tempfile.mkdtemp(prefix="ballotlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job over one input folder: rerunning the job
     on the same input resumes from its checkpoint."""
