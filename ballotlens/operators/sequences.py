@@ -72,7 +72,7 @@ def line_chunks(df: DataFrame, line_col: str = "line_no", chunk_rows: int = DEFA
 
 def time_chunks(df: DataFrame, keys: list[str], ts_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                 chunk_col: str = "chunk", max_split_keys: int = MAX_SPLIT_KEYS,
-                sizing: DataFrame | None = None) -> tuple[DataFrame, bool]:
+                sizing: DataFrame | None = None, sizing_fraction: float = 1.0) -> tuple[DataFrame, bool]:
     """Chunk each key's rows by time, splitting only keys with many rows.
 
     A key with more than ``threshold`` rows gets chunks of a fixed width in
@@ -80,13 +80,16 @@ def time_chunks(df: DataFrame, keys: list[str], ts_col: str, chunk_rows: int = D
     average; every other key is one chunk. The threshold is raised when needed
     so that at most ``max_split_keys`` keys are split, which bounds the size
     of the table of split keys (collected, then broadcast). Rows with a NULL
-    time go to chunk 0. Statistics come from ``sizing`` when given (any frame
-    with the same keys and time column whose counts approximate ``df``'s).
+    time go to chunk 0. Statistics come from ``sizing`` when given: any
+    frame with the same keys and time column whose counts, divided by
+    ``sizing_fraction``, approximate ``df``'s (such as a seeded sample). The
+    chunking only spreads work; results never depend on it.
     Returns (chunked frame, single_chunk).
     """
     epoch = F.unix_seconds(F.col(ts_col))
     stats = (df if sizing is None else sizing).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(epoch).alias("__lo"), F.max(epoch).alias("__hi")
+        (F.count(F.lit(1)) / F.lit(float(sizing_fraction))).alias("__n"),
+        F.min(epoch).alias("__lo"), F.max(epoch).alias("__hi"),
     )
     # One row per key; kept so the two small actions below read it once.
     shared_root(df.sparkSession)

@@ -46,9 +46,15 @@ SESSION_COLUMNS = (
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source, line_no)``. Copies of a line are exact, so any
-    copy will do; the aggregate collapses copies map-side before shuffling."""
-    return lines.dropDuplicates(["source", "line_no"])
+    """One row per ``(source, line_no)``.
+
+    Rows with the same source and line number are whole copies of one line
+    (a re-appended delivery), so removing duplicate rows leaves one row per
+    line. That is a hash aggregate keyed by the row, which collapses copies
+    map-side before shuffling; deduplicating by key instead would need a
+    sort-based aggregate to carry the text columns along.
+    """
+    return lines.distinct()
 
 
 def keep_vote_markers(
@@ -74,7 +80,7 @@ def keep_vote_markers(
 
 
 def attach_next_marker(kept: DataFrame, keys: tuple[str, ...] = (), chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                       sizing: DataFrame | None = None) -> DataFrame:
+                       sizing: DataFrame | None = None, sizing_fraction: float = 1.0) -> DataFrame:
     """Give each kept line the next kept line of its machine (NULL machine
     codes form one group) in order of time, then source, then line number.
 
@@ -87,7 +93,8 @@ def attach_next_marker(kept: DataFrame, keys: tuple[str, ...] = (), chunk_rows:
     k = kept.withColumn("dev_key", device_key("device_id"))
     group = [*keys, "dev_key"]
     sizer = None if sizing is None else sizing.withColumn("dev_key", device_key("device_id"))
-    k, single = time_chunks(k, group, "event_ts", chunk_rows=chunk_rows, sizing=sizer)
+    k, single = time_chunks(k, group, "event_ts", chunk_rows=chunk_rows, sizing=sizer,
+                            sizing_fraction=sizing_fraction)
     nxt = F.struct("event_ts", "source", "line_no", "message", "is_end")
     return scan_sequence(k, group, "chunk", ["event_ts", "source", "line_no"], nexts={"next": nxt},
                          single_chunk=single)
@@ -111,13 +118,21 @@ def pair_adjacent_events(with_next: DataFrame, keys: tuple[str, ...] = ()) -> Da
     )
 
 
-def vote_pairs(typed: DataFrame, cutoff: str = DEFAULT_CUTOFF, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def vote_pairs(typed: DataFrame, cutoff: str = DEFAULT_CUTOFF, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+               sample: DataFrame | None = None, sample_fraction: float = 1.0) -> DataFrame:
     """Adjacent enabled-to-counted pairs over typed log lines (copies counted
     once). Lines are filtered and narrowed before copies are removed, so only
-    kept marker lines are shuffled."""
+    kept marker lines are shuffled. ``sample`` (typed lines drawn with
+    ``sample_fraction``) sizes the per-machine time chunks cheaply; without
+    it all kept lines are counted."""
     kept = keep_vote_markers(typed, cutoff=cutoff).select(*MARKER_COLUMNS)
-    sizing = kept.select("device_id", "event_ts")
-    return pair_adjacent_events(attach_next_marker(unique_lines(kept), chunk_rows=chunk_rows, sizing=sizing))
+    if sample is None:
+        sizing, sample_fraction = kept.select("device_id", "event_ts"), 1.0
+    else:
+        sizing = keep_vote_markers(sample, cutoff=cutoff).select("device_id", "event_ts")
+    nxt = attach_next_marker(unique_lines(kept), chunk_rows=chunk_rows, sizing=sizing,
+                             sizing_fraction=sample_fraction)
+    return pair_adjacent_events(nxt)
 
 
 def fast_vote_counts(pairs: DataFrame, limit_sec: int = 5, min_count: int = 10,

@@ -88,13 +88,21 @@ def archive_quarantine(spark: SparkSession, data_dir: str, output_path: str | No
 # ---------------------------------------------------------------- logs in archives
 
 
-def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log files inside the archives, with their bytes."""
-    e = expand_archives(_archives(spark, data_dir)).where(F.col("record") == "log")
+# Share of archives expanded to size the per-machine time chunks.
+SAMPLE_ARCHIVES = 0.1
+
+
+def _log_entries_of(archives: DataFrame) -> DataFrame:
+    e = expand_archives(archives).where(F.col("record") == "log")
     return e.select("archive", F.concat_ws("/", "archive", "member").alias("source"), "member",
                     "depth", "wave", "bytes", "content")
 
 
+def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files inside the archives, with their bytes."""
+    return _log_entries_of(_archives(spark, data_dir))
+
+
 def lines_of(entries: DataFrame) -> DataFrame:
     """Typed log lines of log entries (physical line numbers, blank lines
     dropped after numbering), keeping archive and wave."""
@@ -134,7 +142,11 @@ def fast_vote_report_from_archives(spark: SparkSession, data_dir: str, limit_sec
     archives add no lines (and are appended to ``quarantine_path`` when
     given); the report is appended to ``output_path`` when given."""
     typed = archive_log_lines(spark, data_dir).drop("archive", "wave")
-    pairs = votes.vote_pairs(typed, cutoff=cutoff, chunk_rows=chunk_rows)
+    # Chunk sizes from the lines of a sample of the archives, so the
+    # archives are expanded once for the result only.
+    sample = lines_of(_log_entries_of(log_archives(spark, data_dir).sample(fraction=SAMPLE_ARCHIVES, seed=11)))
+    pairs = votes.vote_pairs(typed, cutoff=cutoff, chunk_rows=chunk_rows, sample=sample.drop("archive", "wave"),
+                             sample_fraction=SAMPLE_ARCHIVES)
     report = votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count)
     if quarantine_path:
         archive_quarantine(spark, data_dir, output_path=quarantine_path)

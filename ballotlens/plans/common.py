@@ -29,3 +29,13 @@ def unique_typed_log(spark: SparkSession, data_dir: str, columns: tuple[str, ...
     if columns:
         typed = typed.select("source", "line_no", *columns)
     return unique_lines(typed)
+
+
+# Share of lines (or archives) read to size the per-machine time chunks.
+SIZING_FRACTION = 0.05
+
+
+def typed_log_sample(spark: SparkSession, data_dir: str, fraction: float = SIZING_FRACTION) -> DataFrame:
+    """A seeded sample of the typed log lines; sampling happens before
+    parsing, so it costs little more than reading the columns."""
+    return parse_event_log(log_lines(spark, data_dir).sample(fraction=fraction, seed=11))

@@ -16,7 +16,7 @@ from ballotlens.functions.scalars import (
 )
 from ballotlens.operators import votes
 from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS
-from ballotlens.plans.common import prepare_session, typed_log, unique_typed_log
+from ballotlens.plans.common import SIZING_FRACTION, prepare_session, typed_log, typed_log_sample, unique_typed_log
 from ballotlens.plans.oracle_sql import (
     CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, SESSIONS_CTE, STATE_OF_SOURCE, with_ctes,
 )
@@ -112,12 +112,19 @@ FROM uniq GROUP BY source"""
 # ---------------------------------------------------------------- adjacent pairs
 
 
+def _pairs(spark: SparkSession, data_dir: str, cutoff: str = votes.DEFAULT_CUTOFF,
+           chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    return votes.vote_pairs(typed_log(spark, data_dir), cutoff=cutoff, chunk_rows=chunk_rows,
+                            sample=typed_log_sample(spark, data_dir), sample_fraction=SIZING_FRACTION)
+
+
 def next_event(spark: SparkSession, data_dir: str, cutoff: str = votes.DEFAULT_CUTOFF,
                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each kept voting line with the next kept line of its machine."""
     kept = votes.keep_vote_markers(typed_log(spark, data_dir), cutoff=cutoff)
-    nxt = votes.attach_next_marker(votes.unique_lines(kept), chunk_rows=chunk_rows,
-                                   sizing=kept.select("device_id", "event_ts"))
+    sizing = votes.keep_vote_markers(typed_log_sample(spark, data_dir), cutoff=cutoff)
+    nxt = votes.attach_next_marker(votes.unique_lines(kept.select(*votes.MARKER_COLUMNS)), chunk_rows=chunk_rows,
+                                   sizing=sizing.select("device_id", "event_ts"), sizing_fraction=SIZING_FRACTION)
     return nxt.select(
         "source", "line_no", "device_id", "event_ts", "message",
         F.col("next.message").alias("next_message"), F.col("next.event_ts").alias("next_ts"),
@@ -131,7 +138,7 @@ SELECT source, line_no, device_id, event_ts, message, n_message AS next_message,
 def vote_pairs(spark: SparkSession, data_dir: str, cutoff: str = votes.DEFAULT_CUTOFF,
                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Enabled-to-counted pairs per machine, across files."""
-    return votes.vote_pairs(typed_log(spark, data_dir), cutoff=cutoff, chunk_rows=chunk_rows)
+    return _pairs(spark, data_dir, cutoff=cutoff, chunk_rows=chunk_rows)
 
 
 VOTE_PAIRS_SQL = with_ctes(PARSED_CTE, PAIRS_CTE) + "SELECT * FROM pairs"
@@ -143,7 +150,7 @@ def fast_vote_report(spark: SparkSession, data_dir: str, limit_sec: int = 5, min
     """Machines that recorded the same voting time of at most ``limit_sec``
     seconds at least ``min_count`` times. With ``output_path`` the report is
     also appended there as a new Parquet file set."""
-    pairs = votes.vote_pairs(typed_log(spark, data_dir), cutoff=cutoff, chunk_rows=chunk_rows)
+    pairs = _pairs(spark, data_dir, cutoff=cutoff, chunk_rows=chunk_rows)
     report = votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count)
     if output_path:
         append_parquet(report, output_path)
@@ -193,7 +200,7 @@ GROUP BY ALL HAVING count(*) >= 10"""
 
 def duration_histogram(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Pairs and machines per exact pair duration."""
-    pairs = votes.vote_pairs(typed_log(spark, data_dir), chunk_rows=chunk_rows)
+    pairs = _pairs(spark, data_dir, chunk_rows=chunk_rows)
     return pairs.groupBy("duration_sec").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_distinct("device_id").alias("machines")
     )
@@ -207,7 +214,7 @@ def top_fast_devices(spark: SparkSession, data_dir: str, k: int = 10, limit_sec:
                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The ``k`` machines with the most pairs of at most ``limit_sec``
     seconds (any exact duration), ranked without ties."""
-    pairs = votes.vote_pairs(typed_log(spark, data_dir), chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
+    pairs = _pairs(spark, data_dir, chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
     per = pairs.groupBy("device_id").agg(
         F.count_if(F.col("duration_sec").between(0, limit_sec)).cast("bigint").alias("fast_pairs"),
         F.count(F.lit(1)).alias("pairs"),
@@ -236,7 +243,7 @@ def repeated_duration_streaks(spark: SparkSession, data_dir: str, limit_sec: int
     """
     from ballotlens.operators.sequences import Carry, scan_sequence, time_chunks
 
-    pairs = votes.vote_pairs(typed_log(spark, data_dir), chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
+    pairs = _pairs(spark, data_dir, chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
     order = ["start_ts", "start_source", "start_line_no"]
     chunked, single = time_chunks(pairs, ["device_id"], "start_ts", chunk_rows=chunk_rows)
     prev = scan_sequence(chunked, ["device_id"], "chunk", order,
@@ -575,7 +582,7 @@ def pair_rule_disagreement(spark: SparkSession, data_dir: str, limit_sec: int =
                            chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per machine, counts under the two pairing rules side by side."""
     typed = typed_log(spark, data_dir)
-    p = votes.vote_pairs(typed, chunk_rows=chunk_rows).groupBy("device_id").agg(
+    p = _pairs(spark, data_dir, chunk_rows=chunk_rows).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("duration_sec") <= limit_sec).cast("bigint").alias("fast_pairs"))
     s = votes.vote_sessions(typed, chunk_rows=chunk_rows).groupBy("device_id").agg(
