@@ -691,3 +691,29 @@ def session_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
     h = F.pmod(F.xxhash64(F.lit(seed), "source", "end_line_no"), F.lit(buckets))
     return s.where(h < F.lit(int(fraction * buckets))).select(
         "source", "end_line_no", "device_id", "start_ts", "end_ts", "duration_sec")
+
+
+def fast_vote_share_by_hour(spark: SparkSession, data_dir: str, limit_sec: int = 5,
+                            chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Per state and hour of the day (UTC, of the pair's start): adjacent
+    pairs, how many lasted at most ``limit_sec`` seconds, their share, and
+    the machines involved, to see whether very short votes cluster at
+    opening, lunchtime or closing."""
+    pairs = _pairs(spark, data_dir, chunk_rows=chunk_rows)
+    per = pairs.groupBy(state_from_source("start_source").alias("state"),
+                        F.hour("start_ts").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("duration_sec") <= limit_sec).cast("bigint").alias("fast_pairs"),
+        F.count_distinct("device_id").alias("machines"),
+        F.count_distinct(F.when(F.col("duration_sec") <= limit_sec, F.col("device_id"))).alias("fast_machines"),
+    )
+    return per.withColumn("fast_share", (F.col("fast_pairs") / F.col("pairs")).cast("double"))
+
+
+FAST_VOTE_SHARE_BY_HOUR_SQL = with_ctes(PARSED_CTE, PAIRS_CTE) + """
+SELECT nullif(regexp_extract(split_part(start_source, '/', 1), 't_([A-Za-z]{2})', 1), '') AS state,
+       CAST(hour(start_ts) AS INTEGER) AS hour_of_day, count(*) AS pairs,
+       count(*) FILTER (WHERE duration_sec <= 5) AS fast_pairs, count(DISTINCT device_id) AS machines,
+       count(DISTINCT device_id) FILTER (WHERE duration_sec <= 5) AS fast_machines,
+       CAST(count(*) FILTER (WHERE duration_sec <= 5) AS DOUBLE) / count(*) AS fast_share
+FROM pairs GROUP BY ALL"""

@@ -37,6 +37,7 @@ CASES = [
     (logs, "devices_across_sources", "DEVICES_ACROSS_SOURCES_SQL"),
     (logs, "error_alert_counts", "ERROR_ALERT_COUNTS_SQL"),
     (logs, "approx_distinct_machines_by_state", "APPROX_DISTINCT_MACHINES_BY_STATE_SQL"),
+    (logs, "fast_vote_share_by_hour", "FAST_VOTE_SHARE_BY_HOUR_SQL"),
     (registry, "zone_registry", "ZONE_REGISTRY_SQL"),
     (registry, "registry_conflicts", "REGISTRY_CONFLICTS_SQL"),
     (registry, "municipality_name_variants", "MUNICIPALITY_NAME_VARIANTS_SQL"),
