@@ -307,12 +307,16 @@ def sessions(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK
 
 
 def vote_sessions(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  csv_path: str | None = None, batch_size: int = 101) -> DataFrame:
+                  csv_path: str | None = None, batch_size: int = 101,
+                  discarded_path: str | None = None) -> DataFrame:
     """One row per counted vote of each file, with the headers in force and
     the time since the voter's title was awaited. With ``csv_path`` the
     sessions are also written as CSV with a header, one file set per batch of
-    ``batch_size`` files; files without a vote are left out of the batches."""
+    ``batch_size`` files; files without a vote have no sessions, and with
+    ``discarded_path`` they are reported there."""
     result = sessions(spark, data_dir, chunk_rows=chunk_rows)
+    if discarded_path:
+        overwrite_parquet(empty_sources(spark, data_dir), discarded_path)
     if csv_path:
         from ballotlens.operators.batches import number_batches
         from ballotlens.sinks.writers import write_csv_batches

@@ -3,6 +3,8 @@ the registry relates to the machines that actually logged."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ballotlens.sinks.versioned import commit_version, read_current
 from ballotlens.sinks.writers import overwrite_parquet
 from ballotlens.sources.tables import zone_rows
 
+log = logging.getLogger(__name__)
+
 REGISTRY_COLUMNS = (
     "AA_ELEICAO", "CD_PLEITO", "SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO", "NR_ZONA", "NR_URNA_ESPERADA",
 )
@@ -31,9 +35,11 @@ def distinct_assignments(rows: DataFrame) -> DataFrame:
 
 
 def publish_zone_registry(registry: DataFrame, output_path: str) -> int:
-    """Replace the registry dataset, partitioned by state, and return the
-    number of rows written."""
-    return overwrite_parquet(registry, output_path, partition_by=["SG_UF"])
+    """Replace the registry dataset, partitioned by state, and return (and
+    log) the number of rows written."""
+    written = overwrite_parquet(registry, output_path, partition_by=["SG_UF"])
+    log.info("zone registry: %d rows written to %s", written, output_path)
+    return written
 
 
 def zone_registry(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -66,7 +66,8 @@ def _reason(content: bytes | None) -> str:
 
 def _open_checked(content: bytes | None) -> zipfile.ZipFile | None:
     """Open a ZIP and read every member once (CRC checked) without keeping
-    the data; None when it does not open or a member is unreadable."""
+    the data, so memory stays bounded for large archives; None when it does
+    not open or a member is unreadable."""
     if content is None:
         return None
     try:
@@ -86,7 +87,21 @@ def _files(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [i for i in zf.infolist() if not i.is_dir()]
 
 
+def _read_members(content: bytes | None) -> list[tuple[zipfile.ZipInfo, bytes]] | None:
+    """Every file member of a small (inner) ZIP with its bytes, each read
+    once; None when it does not open or a member is unreadable."""
+    if content is None:
+        return None
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        return [(info, zf.read(info)) for info in _files(zf)]
+    except Exception:
+        return None
+
+
 def _expand_one(archive: str, content: bytes | None, want_content: bool) -> Iterator[dict]:
+    # The outer archive may be large: verify it streaming, then read only
+    # the members that are needed.
     outer = _open_checked(content)
     if outer is None:
         yield {"archive": archive, "record": "error", "member": None, "reason": _reason(content)}
@@ -100,26 +115,25 @@ def _expand_one(archive: str, content: bytes | None, want_content: bool) -> Iter
         if not name.endswith(LOG_SUFFIX):
             continue
         raw = outer.read(info)
-        inner = _open_checked(raw)
+        inner = _read_members(raw)
         if inner is None:
             yield {"archive": archive, "record": "error", "member": name, "reason": _reason(raw)}
             continue
-        for sub in _files(inner):
+        for sub, data in inner:
             sub_path = f"{name}/{sub.filename}"
             if sub.filename.endswith(LOG_SUFFIX):
-                nested_raw = inner.read(sub)
-                nested = _open_checked(nested_raw)
+                nested = _read_members(data)
                 if nested is None:
-                    yield {"archive": archive, "record": "error", "member": sub_path, "reason": _reason(nested_raw)}
+                    yield {"archive": archive, "record": "error", "member": sub_path, "reason": _reason(data)}
                     continue
-                for leaf in _files(nested):
+                for leaf, leaf_data in nested:
                     if leaf.filename.endswith(LOG_FILE_SUFFIX):
                         yield {"archive": archive, "record": "log", "member": f"{sub_path}/{leaf.filename}",
                                "depth": 3, "wave": "B", "bytes": leaf.file_size,
-                               "content": nested.read(leaf) if want_content else None}
+                               "content": leaf_data if want_content else None}
             elif sub.filename.endswith(LOG_FILE_SUFFIX):
                 yield {"archive": archive, "record": "log", "member": sub_path, "depth": 2, "wave": "A",
-                       "bytes": sub.file_size, "content": inner.read(sub) if want_content else None}
+                       "bytes": sub.file_size, "content": data if want_content else None}
 
 
 def _frame(rows: list[dict], cols: list[str]) -> pd.DataFrame:

@@ -29,3 +29,17 @@ def test_versions_ignore_uncommitted(spark, tmp_path):
     assert sorted(r.x for r in read_current(spark, root).collect()) == [2, 3]
     commit_version(spark.createDataFrame([(4,)], "x int"), root)
     assert current_version_path(spark, root).endswith("version=00000004")
+
+
+def test_session_job_outputs(spark, sf001, tmp_path):
+    from ballotlens.plans import logs, registry
+
+    out = str(tmp_path / "csv")
+    s = logs.vote_sessions(spark, sf001, csv_path=out, batch_size=7, discarded_path=str(tmp_path / "empty"))
+    back = spark.read.option("header", "true").csv(out)
+    assert back.count() == s.count()
+    files = s.select("source").distinct().count()
+    assert back.select("batch").distinct().count() == -(-files // 7)
+    assert spark.read.parquet(str(tmp_path / "empty")).count() == logs.empty_sources(spark, sf001).count()
+    reg = registry.zone_registry(spark, sf001)
+    assert registry.publish_zone_registry(reg, str(tmp_path / "zones")) == reg.count()
