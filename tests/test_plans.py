@@ -24,3 +24,12 @@ def test_session_scan_is_one_window_pass(spark, sf001):
     assert "Python" not in text
     assert text.count("Window [") <= 2
     assert "ReadSchema: struct<source:string,line_no:bigint,ts_text:string,device_code:string,message:string>" in text
+
+
+def test_log_jobs_have_no_python_or_single_partition_steps(spark, sf001):
+    for job in (logs.vote_pairs, logs.next_event, logs.header_context, logs.vote_sessions, logs.abandoned_votes,
+                logs.clock_regressions, logs.idle_gaps, logs.state_vote_summary, logs.device_duration_stats,
+                logs.repeated_duration_streaks, logs.fast_vote_report_by_round, logs.duration_histogram):
+        text = plan_text(job(spark, sf001))
+        assert "Python" not in text and "ArrowEval" not in text, job.__name__
+        assert "SinglePartition" not in text, job.__name__
