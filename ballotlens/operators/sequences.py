@@ -35,6 +35,8 @@ DEFAULT_CHUNK_ROWS = 1_000_000
 # At most this many keys are split; the split table is broadcast, so its size
 # is bounded by this number of rows whatever the data size.
 MAX_SPLIT_KEYS = 100_000
+# ``top_line`` value meaning "not known": always use the chunk carry path.
+UNKNOWN_TOP_LINE = -1
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,24 @@ def _tmp(name: str) -> str:
     return f"__seq_{name}"
 
 
+def max_line(df: DataFrame, line_col: str = "line_no") -> int | None:
+    """Largest line number of a frame; pass the cheapest frame that holds
+    the lines (a one-column read of the landed table)."""
+    return df.select(line_col).agg(F.max(line_col)).first()[0]
+
+
 def line_chunks(df: DataFrame, line_col: str = "line_no", chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                chunk_col: str = "chunk") -> tuple[DataFrame, bool]:
+                chunk_col: str = "chunk", top_line: int | None = None) -> tuple[DataFrame, bool]:
     """Chunk a file's lines by line number: lines 1..n go to chunk 0, the
     next n to chunk 1, and so on. Line numbers are dense, so no per-file
-    statistics are needed; one ``max(line_no)`` tells whether any file
-    spans more than one chunk. Returns (chunked frame, single_chunk)."""
-    top = df.agg(F.max(line_col)).first()[0]
+    statistics are needed; the largest line number (``top_line``, computed
+    from ``df`` when not given) tells whether any file spans more than one
+    chunk. ``UNKNOWN_TOP_LINE`` skips that check (when computing it would
+    cost a pass over expensive input) and always carries between chunks.
+    Returns (chunked frame, single_chunk)."""
+    if top_line == UNKNOWN_TOP_LINE:
+        return df.withColumn(chunk_col, F.floor((F.col(line_col) - 1) / F.lit(chunk_rows)).cast("long")), False
+    top = top_line if top_line is not None else max_line(df, line_col)
     single = top is None or top <= chunk_rows
     if single:
         return df.withColumn(chunk_col, F.lit(0).cast("long")), True

@@ -24,6 +24,7 @@ from ballotlens.operators.sequences import (
     DEFAULT_CHUNK_ROWS,
     Carry,
     line_chunks,
+    max_line,
     scan_sequence,
     time_chunks,
 )
@@ -154,6 +155,7 @@ def file_sequence(
     clock: bool = False,
     lookahead: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    top_line: int | None = None,
 ) -> DataFrame:
     """Scan each log file in line order and give every line its context.
 
@@ -163,8 +165,10 @@ def file_sequence(
     ``prev_ref`` = the latest earlier line with a time (``clock``);
     ``next_start``/``next_end`` = line numbers of the next start and end
     lines after it (``lookahead``). State never crosses files.
+    ``top_line`` is the largest line number, if already known.
     """
-    df, single = line_chunks(typed_unique.withColumn("kind", classify_message("message")), chunk_rows=chunk_rows)
+    df, single = line_chunks(typed_unique.withColumn("kind", classify_message("message")), chunk_rows=chunk_rows,
+                             top_line=top_line)
     carries: list[Carry] = []
     if headers:
         for name, _ in HEADER_PREFIXES:
@@ -200,7 +204,12 @@ def sessions_from_sequence(seq: DataFrame) -> DataFrame:
     )
 
 
-def vote_sessions(typed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per-file vote sessions over typed log lines (copies counted once)."""
+def vote_sessions(typed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, top_line: int | None = None) -> DataFrame:
+    """Per-file vote sessions over typed log lines (copies counted once).
+    ``top_line`` as in :func:`file_sequence`; by default it is read from
+    ``typed``'s line numbers."""
     narrow = unique_lines(typed.select(*SEQUENCE_COLUMNS))
-    return sessions_from_sequence(file_sequence(narrow, chunk_rows=chunk_rows))
+    if top_line is None:
+        top_line = max_line(typed)
+    seq = file_sequence(narrow, chunk_rows=chunk_rows, top_line=top_line)
+    return sessions_from_sequence(seq)

@@ -10,7 +10,7 @@ from ballotlens.functions.markers import END_MARKER, ROUND_ELECTION_DAY
 from ballotlens.functions.scalars import dataset_tag, file_stem, parse_device_id, parse_timestamp, utc_timestamp
 from ballotlens.operators import votes
 from ballotlens.operators.batches import number_batches
-from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS
+from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS, UNKNOWN_TOP_LINE
 from ballotlens.plans.common import prepare_session
 from ballotlens.plans.registry import ALL_REGISTRY_COLUMNS, distinct_assignments, publish_zone_registry
 from ballotlens.sinks.writers import append_parquet, overwrite_parquet, write_csv_batches
@@ -179,7 +179,9 @@ def session_batches(spark: SparkSession, data_dir: str, batch_size: int = 101) -
 def archive_sessions(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Vote sessions of archive log lines, per log file, with dataset and wave."""
     meta = lines.select("source", "dataset", "wave").distinct()
-    s = votes.vote_sessions(lines.drop("archive", "dataset", "wave"), chunk_rows=chunk_rows)
+    # Line counts of archive logs are unknown without expanding them again.
+    s = votes.vote_sessions(lines.drop("archive", "dataset", "wave"), chunk_rows=chunk_rows,
+                            top_line=UNKNOWN_TOP_LINE)
     return s.join(meta, "source")
 
 

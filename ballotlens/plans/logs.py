@@ -15,7 +15,7 @@ from ballotlens.functions.scalars import (
     elapsed_seconds, parse_device_id, parse_timestamp, round_from_source, state_from_source, utc_timestamp,
 )
 from ballotlens.operators import votes
-from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS
+from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS, max_line
 from ballotlens.plans.common import SIZING_FRACTION, prepare_session, typed_log, typed_log_sample, unique_typed_log
 from ballotlens.plans.oracle_sql import (
     CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, SESSIONS_CTE, STATE_OF_SOURCE, with_ctes,
@@ -290,11 +290,16 @@ FROM g GROUP BY device_id, run HAVING count(*) >= 3 AND any_value(duration_sec)
 # ---------------------------------------------------------------- per-file sessions
 
 
+def _top_line(spark: SparkSession, data_dir: str) -> int | None:
+    # Largest line number of the landed lines: a one-column read.
+    return max_line(log_lines(spark, data_dir))
+
+
 def header_context(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every line classified, with the latest value of each location header
     seen so far in its file."""
     seq = votes.file_sequence(unique_typed_log(spark, data_dir, ("message",)), starts=False,
-                              chunk_rows=chunk_rows)
+                              chunk_rows=chunk_rows, top_line=_top_line(spark, data_dir))
     return seq.select("source", "line_no", "kind", *HEADERS)
 
 
@@ -358,8 +363,7 @@ SELECT source, end_line_no, end_ts, device_id FROM sessions WHERE start_line_no
 def clock_regressions(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Lines whose time is earlier than the previous timed line of the file."""
     seq = votes.file_sequence(unique_typed_log(spark, data_dir, ("event_ts", "message")), headers=False,
-                              starts=False,
-                              clock=True, chunk_rows=chunk_rows)
+                              starts=False, clock=True, chunk_rows=chunk_rows, top_line=_top_line(spark, data_dir))
     back = seq.where(F.col("event_ts").isNotNull() & (F.col("event_ts") < F.col("prev_ref.event_ts")))
     return back.select(
         "source", "line_no", "event_ts",
@@ -381,8 +385,7 @@ def abandoned_votes(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAUL
     """Start lines with no end line before the next start line or the end of
     the file."""
     seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), starts=False,
-                              lookahead=True,
-                              chunk_rows=chunk_rows)
+                              lookahead=True, chunk_rows=chunk_rows, top_line=_top_line(spark, data_dir))
     starts = seq.where(F.col("kind") == "start")
     abandoned = starts.where(
         F.col("next_end").isNull()
@@ -410,7 +413,8 @@ WHERE m.next_kind IS NULL OR m.next_kind = 'start'"""
 def header_changes_during_vote(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Sessions during which a location header changed between the start
     line and the end line, one row per changed header."""
-    seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), chunk_rows=chunk_rows)
+    seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), chunk_rows=chunk_rows,
+                              top_line=_top_line(spark, data_dir))
     ends = votes.sessions_from_sequence(seq).where(F.col("start_line_no").isNotNull())
     at_start = seq.where(F.col("kind") == "start").select(
         "source", F.col("line_no").alias("start_line_no"), *[F.col(h).alias("s_" + h) for h in HEADERS]
@@ -438,7 +442,8 @@ def idle_gaps(spark: SparkSession, data_dir: str, long_gap_sec: int = 1800,
     from ballotlens.operators.sequences import line_chunks, scan_sequence
 
     s = sessions(spark, data_dir, chunk_rows=chunk_rows)
-    chunked, single = line_chunks(s, line_col="end_line_no", chunk_rows=chunk_rows)
+    chunked, single = line_chunks(s, line_col="end_line_no", chunk_rows=chunk_rows,
+                                  top_line=_top_line(spark, data_dir))
     nxt = scan_sequence(chunked, ["source"], "chunk", ["end_line_no"],
                         nexts={"next": F.struct("start_line_no", "start_ts")}, single_chunk=single)
     gap = F.when(
