@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlens.functions.markers import ENABLED_MARKER, END_MARKER, HEADER_PREFIXES, HEADERS, START_MARKER
+from ballotlens.functions.markers import ENABLED_MARKER, END_MARKER, HEADER_PREFIXES, HEADERS
 from ballotlens.functions.scalars import (
     classify_message,
     device_key,
