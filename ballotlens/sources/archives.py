@@ -2,8 +2,9 @@
 nested second-wave archives inside them.
 
 Spark has no ZIP codec, so opening archives is the one step done in Python:
-a ``mapInPandas`` over one row per archive. Everything after it (splitting
-text into lines, parsing fields, typing) runs as built-in Spark expressions.
+two ``mapInPandas`` stages, one over outer archives and one over their inner
+archives. Everything after them (splitting text into lines, parsing fields,
+typing) runs as built-in Spark expressions.
 
 Layout: an outer archive holds members; a member whose name ends in ``jez``
 (case-sensitive, no dot needed) is itself a ZIP (depth 1). Its members ending
@@ -17,6 +18,7 @@ instead.
 from __future__ import annotations
 
 import io
+import math
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -99,9 +101,10 @@ def _read_members(content: bytes | None) -> list[tuple[zipfile.ZipInfo, bytes]]
         return None
 
 
-def _expand_one(archive: str, content: bytes | None, want_content: bool) -> Iterator[dict]:
-    # The outer archive may be large: verify it streaming, then read only
-    # the members that are needed.
+def _outer_rows(archive: str, content: bytes | None, want_content: bool) -> Iterator[dict]:
+    """First stage: verify the outer archive (streaming, so memory stays
+    bounded) and list its members; registry CSV members keep their bytes and
+    each ``jez`` member is passed on with its bytes for the second stage."""
     outer = _open_checked(content)
     if outer is None:
         yield {"archive": archive, "record": "error", "member": None, "reason": _reason(content)}
@@ -112,28 +115,33 @@ def _expand_one(archive: str, content: bytes | None, want_content: bool) -> Iter
         if name.endswith(REGISTRY_SUFFIX):
             yield {"archive": archive, "record": "csv", "member": name, "depth": 1, "bytes": info.file_size,
                    "content": outer.read(info) if want_content else None}
-        if not name.endswith(LOG_SUFFIX):
-            continue
-        raw = outer.read(info)
-        inner = _read_members(raw)
-        if inner is None:
-            yield {"archive": archive, "record": "error", "member": name, "reason": _reason(raw)}
-            continue
-        for sub, data in inner:
-            sub_path = f"{name}/{sub.filename}"
-            if sub.filename.endswith(LOG_SUFFIX):
-                nested = _read_members(data)
-                if nested is None:
-                    yield {"archive": archive, "record": "error", "member": sub_path, "reason": _reason(data)}
-                    continue
-                for leaf, leaf_data in nested:
-                    if leaf.filename.endswith(LOG_FILE_SUFFIX):
-                        yield {"archive": archive, "record": "log", "member": f"{sub_path}/{leaf.filename}",
-                               "depth": 3, "wave": "B", "bytes": leaf.file_size,
-                               "content": leaf_data if want_content else None}
-            elif sub.filename.endswith(LOG_FILE_SUFFIX):
-                yield {"archive": archive, "record": "log", "member": sub_path, "depth": 2, "wave": "A",
-                       "bytes": sub.file_size, "content": data if want_content else None}
+        if name.endswith(LOG_SUFFIX):
+            yield {"archive": archive, "record": "jez", "member": name, "depth": 1, "bytes": info.file_size,
+                   "content": outer.read(info)}
+
+
+def _inner_rows(archive: str, name: str, raw: bytes | None, want_content: bool) -> Iterator[dict]:
+    """Second stage: expand one ``jez`` member (wave A logs) and the ``jez``
+    members inside it (wave B logs), reading each inner member once."""
+    inner = _read_members(raw)
+    if inner is None:
+        yield {"archive": archive, "record": "error", "member": name, "reason": _reason(raw)}
+        return
+    for sub, data in inner:
+        sub_path = f"{name}/{sub.filename}"
+        if sub.filename.endswith(LOG_SUFFIX):
+            nested = _read_members(data)
+            if nested is None:
+                yield {"archive": archive, "record": "error", "member": sub_path, "reason": _reason(data)}
+                continue
+            for leaf, leaf_data in nested:
+                if leaf.filename.endswith(LOG_FILE_SUFFIX):
+                    yield {"archive": archive, "record": "log", "member": f"{sub_path}/{leaf.filename}",
+                           "depth": 3, "wave": "B", "bytes": leaf.file_size,
+                           "content": leaf_data if want_content else None}
+        elif sub.filename.endswith(LOG_FILE_SUFFIX):
+            yield {"archive": archive, "record": "log", "member": sub_path, "depth": 2, "wave": "A",
+                   "bytes": sub.file_size, "content": data if want_content else None}
 
 
 def _frame(rows: list[dict], cols: list[str]) -> pd.DataFrame:
@@ -141,22 +149,54 @@ def _frame(rows: list[dict], cols: list[str]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in cols})
 
 
-def _expander(want_content: bool):
+def _batched(rows: Iterator[dict]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in ENTRY_SCHEMA.fields]
+    out: list[dict] = []
+    size = 0
+    for row in rows:
+        out.append(row)
+        size += len(row.get("content") or b"")
+        if size >= _BATCH_BYTES:
+            yield _frame(out, cols)
+            out, size = [], 0
+    if out:
+        yield _frame(out, cols)
+
+
+def _plain(value):
+    # Arrow hands NULL integers to pandas as NaN.
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return None
+    return value
+
 
+def _outer_stage(want_content: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[dict] = []
-        size = 0
-        for batch in batches:
-            for archive, content in zip(batch["archive"], batch["content"]):
-                for row in _expand_one(archive, content, want_content):
-                    out.append(row)
-                    size += len(row.get("content") or b"")
-                    if size >= _BATCH_BYTES:
-                        yield _frame(out, cols)
-                        out, size = [], 0
-        if out:
-            yield _frame(out, cols)
+        def rows():
+            for batch in batches:
+                for archive, content in zip(batch["archive"], batch["content"]):
+                    yield from _outer_rows(archive, content, want_content)
+        yield from _batched(rows())
+
+    return run
+
+
+def _inner_stage(want_content: bool):
+    cols = [f.name for f in ENTRY_SCHEMA.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows():
+            for batch in batches:
+                for rec in batch[cols].itertuples(index=False):
+                    row = {c: _plain(v) for c, v in zip(cols, rec)}
+                    for c in ("depth", "bytes"):
+                        if row[c] is not None:
+                            row[c] = int(row[c])
+                    if row["record"] == "jez":
+                        yield from _inner_rows(row["archive"], row["member"], row["content"], want_content)
+                    else:
+                        yield row
+        yield from _batched(rows())
 
     return run
 
@@ -173,11 +213,15 @@ def first_deliveries(archives: DataFrame) -> DataFrame:
 def expand_archives(archives: DataFrame, with_content: bool = True, once_per_path: bool = True) -> DataFrame:
     """Expand delivered archives (``path``, ``content``, ...) into entry rows
     (see ``ENTRY_SCHEMA``): outer members, logs, registry CSV members and
-    errors. Archives are spread over tasks by id before expansion so large
-    deliveries do not queue behind each other in one task."""
+    errors. Two stages: archives are spread over tasks by id and each outer
+    archive is verified and split into its members; the ``jez`` members are
+    then spread over tasks again and expanded, so the inner work of one large
+    delivery runs in parallel."""
     src = first_deliveries(archives) if once_per_path else archives
     src = src.repartition("archive_id").select(F.col("path").alias("archive"), "content")
-    return src.mapInPandas(_expander(with_content), ENTRY_SCHEMA)
+    outer = src.mapInPandas(_outer_stage(with_content), ENTRY_SCHEMA)
+    # Spread the inner archives of large deliveries over tasks.
+    return outer.repartition("archive", "member").mapInPandas(_inner_stage(with_content), ENTRY_SCHEMA)
 
 
 def entries_without_content(archives: DataFrame, once_per_path: bool = True) -> DataFrame:
