@@ -60,3 +60,12 @@ def commit_version(df: DataFrame, root: str, partition_by: list[str] | None = No
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def list_prefixed(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``root`` starting with ``prefix``."""
+    fs, path, _ = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ballotlens.plans.archives import archive_sessions, lines_of
 from ballotlens.functions.scalars import dataset_tag
-from ballotlens.sinks.versioned import commit_version, read_current
+from ballotlens.sinks.versioned import commit_version, current_version_path, list_prefixed, read_current
 from ballotlens.sources.archives import expand_archives
 from ballotlens.streaming.workspace import committed_batches, read_batches, write_batch
 
@@ -50,6 +50,8 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("first_arrived_ts", T.TimestampType()),
 ])
 SESSION_KEY = ["source", "end_line_no"]
+SESSION_COLUMNS = ["source", "end_line_no", "dataset", "wave", "start_line_no", "device_id",
+                   "start_ts", "end_ts", "duration_sec", "elapsed_sec_part"]
 
 
 def archive_schema(spark: SparkSession, source_glob: str) -> T.StructType:
@@ -156,21 +158,32 @@ def ingested_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def upsert_sessions(spark: SparkSession, source_glob: str, root: str, max_files_per_trigger: int | None = None,
                     stop_after_batches: int | None = None) -> None:
     """Maintain the vote-session table as archives arrive: sessions of new
-    tagged archives replace rows with the same key and insert the others,
-    committed as a new table version per batch."""
+    tagged archives replace rows with the same key and insert the others.
+
+    The table is kept per dataset (``<root>/sessions/dataset=<tag>``), each a
+    versioned table; a batch commits new versions only of the datasets it
+    touched, so a delivery for one state never rewrites the others. Merges
+    are idempotent, so a replayed batch changes nothing.
+    """
     table = f"{root}/sessions"
 
     def on_new(entries: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
         logs = entries.where((F.col("record") == "log") & dataset_tag("archive").isNotNull()).select(
             "archive", F.concat_ws("/", "archive", "member").alias("source"), "wave", "content")
         lines = lines_of(logs).withColumn("dataset", dataset_tag("archive"))
-        new = archive_sessions(lines).select(
-            "source", "end_line_no", "dataset", "wave", "start_line_no", "device_id",
-            "start_ts", "end_ts", "duration_sec", "elapsed_sec_part")
-        current = read_current(spark, table)
-        merged = new if current is None else current.join(new.select(*SESSION_KEY), SESSION_KEY, "left_anti") \
-            .unionByName(new)
-        commit_version(merged, table)
+        new = archive_sessions(lines).select(*SESSION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One row per dataset tag (state and round) of this batch.
+            touched = [r["dataset"] for r in new.select("dataset").distinct().collect()]
+            for tag in touched:
+                part = f"{table}/dataset={tag}"
+                fresh = new.where(F.col("dataset") == tag)
+                current = read_current(spark, part)
+                merged = fresh if current is None else current.join(
+                    fresh.select(*SESSION_KEY), SESSION_KEY, "left_anti").unionByName(fresh)
+                commit_version(merged, part)
+        finally:
+            new.unpersist()
         errors = entries.where(F.col("record") == "error").select("archive", "member", "reason").join(
             arrivals.withColumnRenamed("arrived_ts", "first_arrived_ts"), "archive")
         write_batch(errors.select(*QUARANTINE_SCHEMA.fieldNames()), f"{root}/quarantine", batch_id)
@@ -180,4 +193,10 @@ def upsert_sessions(spark: SparkSession, source_glob: str, root: str, max_files_
 
 
 def current_sessions(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_current(spark, f"{root}/sessions")
+    """The current session table: the newest committed version of every
+    dataset; None before the first commit."""
+    parts = [p for p in (current_version_path(spark, f"{root}/sessions/{name}")
+                         for name in list_prefixed(spark, f"{root}/sessions", "dataset=")) if p]
+    if not parts:
+        return None
+    return spark.read.parquet(*parts).select(*SESSION_COLUMNS)
