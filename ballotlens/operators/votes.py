@@ -32,19 +32,10 @@ from ballotlens.operators.sequences import (
 DEFAULT_CUTOFF = "2024-10-27 00:00:00"
 VOTING_APP = "VOTA"
 
-PAIR_COLUMNS = (
-    "device_id", "start_source", "start_line_no", "end_source", "end_line_no",
-    "start_ts", "end_ts", "duration_sec",
-)
 # Columns the pairing and session scans need from typed lines.
 MARKER_COLUMNS = ("source", "line_no", "event_ts", "device_id", "message", "is_start", "is_end")
 SEQUENCE_COLUMNS = ("source", "line_no", "event_ts", "device_id", "message")
 
-SESSION_COLUMNS = (
-    "source", "end_line_no", "start_line_no", "device_id", *HEADERS,
-    "start_ts", "end_ts", "duration_sec", "elapsed_sec_part",
-)
-
 
 def unique_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(source, line_no)``.

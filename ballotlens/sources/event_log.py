@@ -18,10 +18,6 @@ RAW_FIELDS = ("ts_text", "level", "device_code", "app", "message", "check_code")
 
 RAW_LOG_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in RAW_FIELDS])
 
-TYPED_COLUMNS = (
-    "source", "line_no", "event_ts", "level", "device_id", "app", "message", "check_code",
-)
-
 LOG_CHARSET = "ISO-8859-1"
 
 
