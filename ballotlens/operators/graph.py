@@ -19,7 +19,7 @@ from ballotlens.runtime import shared_root
 
 
 def bipartite_components(
-    left: DataFrame, edges: DataFrame, left_col: str, right_col: str, max_rounds: int = 64
+    left: DataFrame, edges: DataFrame, left_col: str, right_col: str, max_rounds: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Component label of every left node and right node.
 
@@ -27,12 +27,20 @@ def bipartite_components(
     ones; ``edges`` has distinct (``left_col``, ``right_col``) pairs with
     no NULLs. The label of a component is its least left id. Returns
     (left_col, component) and (right_col, component).
+
+    Labels only ever decrease, so the rounds always end; ``max_rounds``
+    turns a run that needs more rounds into an error, never into partial
+    labels.
     """
     labels = left.select(F.col(left_col).alias("node"), F.col(left_col).alias("component"))
     e = edges.select(F.col(left_col).alias("node"), F.col(right_col).alias("right"))
     shared_root(left.sparkSession)
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         right_lab = e.join(labels, "node").groupBy("right").agg(F.min("component").alias("r_comp"))
         via_right = e.join(right_lab, "right").groupBy("node").agg(F.min("r_comp").alias("cand"))
         step = labels.join(via_right, "node", "left").select(
