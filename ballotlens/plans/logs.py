@@ -7,6 +7,8 @@ counted once wherever the result depends on lines rather than raw rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -682,7 +684,9 @@ def heavy_hitter_machines(spark: SparkSession, data_dir: str, share: float = 0.0
     below it."""
     u = votes.unique_lines(log_lines(spark, data_dir).select("source", "line_no", "device_code"))
     u = u.where(F.col("device_code").isNotNull())
-    k = min(tracked, 1000)
+    # At most 1 / (0.75 * share) codes can reach the report threshold; ask
+    # the sketch for twice that many so none is cut off.
+    k = min(tracked, int(math.ceil(2 / (0.75 * share))))
     summary = u.agg(F.count(F.lit(1)).alias("n"),
                     F.expr(f"approx_top_k(device_code, {k}, {tracked})").alias("top"))
     items = summary.select("n", F.explode("top").alias("t"))
