@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from ballotlens.functions.markers import ALERT_LEVEL, END_MARKER, ERROR_LEVEL, HEADERS, ROUND_ELECTION_DAY
 from ballotlens.functions.scalars import (
-    elapsed_seconds, parse_device_id, parse_timestamp, round_from_source, state_from_source, utc_timestamp,
+    classify_message, elapsed_seconds, header_value, parse_device_id, parse_timestamp, round_from_source,
+    state_from_source, utc_timestamp,
 )
 from ballotlens.operators import votes
-from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS, max_line
+from ballotlens.operators.sequences import (
+    DEFAULT_CHUNK_ROWS, Carry, line_chunks, max_line, scan_sequence, time_chunks,
+)
 from ballotlens.plans.common import SIZING_FRACTION, prepare_session, typed_log, typed_log_sample, unique_typed_log
 from ballotlens.plans.oracle_sql import (
     CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, SESSIONS_CTE, STATE_OF_SOURCE, with_ctes,
@@ -243,8 +246,6 @@ def repeated_duration_streaks(spark: SparkSession, data_dir: str, limit_sec: int
     a run when its duration differs from the previous pair's; each pair then
     carries the key of the latest run start. Both steps are chunked scans.
     """
-    from ballotlens.operators.sequences import Carry, scan_sequence, time_chunks
-
     pairs = _pairs(spark, data_dir, chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
     order = ["start_ts", "start_source", "start_line_no"]
     chunked, single = time_chunks(pairs, ["device_id"], "start_ts", chunk_rows=chunk_rows)
@@ -414,20 +415,29 @@ WHERE m.next_kind IS NULL OR m.next_kind = 'start'"""
 
 def header_changes_during_vote(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Sessions during which a location header changed between the start
-    line and the end line, one row per changed header."""
-    seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), chunk_rows=chunk_rows,
-                              top_line=_top_line(spark, data_dir))
-    ends = votes.sessions_from_sequence(seq).where(F.col("start_line_no").isNotNull())
-    at_start = seq.where(F.col("kind") == "start").select(
-        "source", F.col("line_no").alias("start_line_no"), *[F.col(h).alias("s_" + h) for h in HEADERS]
-    )
-    both = ends.join(at_start, ["source", "start_line_no"])
+    line and the end line, one row per changed header.
+
+    A second ordered scan over the first one's output carries the headers in
+    force at each start line to the ends after it; that output is already
+    partitioned and sorted by file and line, so no further shuffle is needed.
+    """
+    typed = unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:])
+    df, single = line_chunks(typed.withColumn("kind", classify_message("message")), chunk_rows=chunk_rows,
+                             top_line=_top_line(spark, data_dir))
+    carries = [Carry(h, F.when(F.col("kind") == h, header_value("message"))) for h in HEADERS]
+    carries.append(Carry("start_line", F.when(F.col("kind") == "start", F.col("line_no")), inclusive=False))
+    first = scan_sequence(df, ["source"], "chunk", ["line_no"], carries, single_chunk=single)
+    at_start = F.when(F.col("kind") == "start", F.struct(*[F.col(h).alias(h) for h in HEADERS]))
+    second = scan_sequence(first, ["source"], "chunk", ["line_no"], [Carry("s", at_start, inclusive=False)],
+                           single_chunk=single)
+    ends = second.where((F.col("kind") == "end") & F.col("start_line").isNotNull())
     diffs = F.array(*[
-        F.when(~F.col("s_" + h).eqNullSafe(F.col(h)),
-               F.struct(F.lit(h).alias("header"), F.col("s_" + h).alias("at_start"), F.col(h).alias("at_end")))
+        F.when(~F.col("s")[h].eqNullSafe(F.col(h)),
+               F.struct(F.lit(h).alias("header"), F.col("s")[h].alias("at_start"), F.col(h).alias("at_end")))
         for h in HEADERS
     ])
-    out = both.select("source", "end_line_no", F.explode(F.filter(diffs, lambda d: d.isNotNull())).alias("d"))
+    out = ends.select("source", F.col("line_no").alias("end_line_no"),
+                      F.explode(F.filter(diffs, lambda d: d.isNotNull())).alias("d"))
     return out.select("source", "end_line_no", "d.header", "d.at_start", "d.at_end")
 
 
@@ -441,8 +451,6 @@ WHERE s.{h} IS DISTINCT FROM e.{h}""" for h in HEADERS
 def idle_gaps(spark: SparkSession, data_dir: str, long_gap_sec: int = 1800,
               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per file: pauses between one vote's end and the next vote's start."""
-    from ballotlens.operators.sequences import line_chunks, scan_sequence
-
     s = sessions(spark, data_dir, chunk_rows=chunk_rows)
     chunked, single = line_chunks(s, line_col="end_line_no", chunk_rows=chunk_rows,
                                   top_line=_top_line(spark, data_dir))

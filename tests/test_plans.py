@@ -33,3 +33,10 @@ def test_log_jobs_have_no_python_or_single_partition_steps(spark, sf001):
         text = plan_text(job(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text, job.__name__
         assert "SinglePartition" not in text, job.__name__
+
+
+def test_header_changes_reuse_the_scan_partitioning(spark, sf001):
+    text = plan_text(logs.header_changes_during_vote(spark, sf001))
+    # copies removed, then one shuffle by file for both ordered scans
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" not in text
