@@ -171,14 +171,19 @@ def fast_vote_report_by_round(spark: SparkSession, data_dir: str, limit_sec: int
                               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The fast-vote report per election round, each with its own cutoff
     (that round's election day); lines of files without a tag are left out."""
-    typed = typed_log(spark, data_dir).withColumn("round", round_from_source("source"))
     cut = F.lit(None).cast("timestamp")
     for rnd, day in ROUND_ELECTION_DAY.items():
         cut = F.when(F.col("round") == rnd, utc_timestamp(day)).otherwise(cut)
-    typed = typed.where(F.col("round").isNotNull() & (F.col("event_ts") >= cut))
-    kept = votes.keep_vote_markers(typed, cutoff="1970-01-01 00:00:00").select("round", *votes.MARKER_COLUMNS)
+
+    def kept_by_round(typed: DataFrame) -> DataFrame:
+        typed = typed.withColumn("round", round_from_source("source"))
+        typed = typed.where(F.col("round").isNotNull() & (F.col("event_ts") >= cut))
+        return votes.keep_vote_markers(typed, cutoff="1970-01-01 00:00:00").select("round", *votes.MARKER_COLUMNS)
+
+    kept = kept_by_round(typed_log(spark, data_dir))
+    sizing = kept_by_round(typed_log_sample(spark, data_dir)).select("round", "device_id", "event_ts")
     nxt = votes.attach_next_marker(votes.unique_lines(kept), keys=("round",), chunk_rows=chunk_rows,
-                                   sizing=kept.select("round", "device_id", "event_ts"))
+                                   sizing=sizing, sizing_fraction=SIZING_FRACTION)
     pairs = votes.pair_adjacent_events(nxt, keys=("round",))
     return votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count, keys=("round",))
 
