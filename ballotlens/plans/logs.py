@@ -253,7 +253,12 @@ def repeated_duration_streaks(spark: SparkSession, data_dir: str, limit_sec: int
     """
     pairs = _pairs(spark, data_dir, chunk_rows=chunk_rows).where(F.col("device_id").isNotNull())
     order = ["start_ts", "start_source", "start_line_no"]
-    chunked, single = time_chunks(pairs, ["device_id"], "start_ts", chunk_rows=chunk_rows)
+    # Start lines in the seeded sample estimate each machine's pairs, so the
+    # pairs are not computed an extra time just to size the chunks.
+    sizing = votes.keep_vote_markers(typed_log_sample(spark, data_dir)).where(
+        F.col("is_start") & F.col("device_id").isNotNull()).select("device_id", F.col("event_ts").alias("start_ts"))
+    chunked, single = time_chunks(pairs, ["device_id"], "start_ts", chunk_rows=chunk_rows, sizing=sizing,
+                                  sizing_fraction=SIZING_FRACTION)
     prev = scan_sequence(chunked, ["device_id"], "chunk", order,
                          [Carry("prev_duration", F.struct("duration_sec"), inclusive=False)], single_chunk=single)
     flagged = prev.withColumn(
