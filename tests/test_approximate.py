@@ -75,3 +75,15 @@ def test_session_sample(spark, sf001):
                     ["source", "end_line_no"])
     assert joined.where(~F.col("duration_sec").eqNullSafe(F.col("d"))).count() == 0
     assert joined.count() == len(rows_a)
+
+
+def test_session_sample_ignores_partitioning(spark, sf001):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in logs.session_sample(spark, sf001, seed=9).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(tuple(r) for r in logs.session_sample(spark, sf001, seed=9).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert a == b and a
