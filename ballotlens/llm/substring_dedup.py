@@ -30,10 +30,9 @@ from ballotlens.llm.words import text_or_empty, utf8
 BASE = 0x9E3779B97F4A7C15 | 1
 KEPT_HASH_BYTES = 7
 #: Windows hashed before a task sends them on; bounds its memory.
-BLOCK_WINDOWS = 1_500_000
+BLOCK_WINDOWS = 1_000_000
 
 PACKED = "owner int, marked boolean, doc_ids binary, counts binary, places binary, hashes binary"
-MARKS = "doc_id long, places binary"
 
 
 def window_hashes(words: list[bytes], window_words: int) -> np.ndarray:
@@ -129,32 +128,35 @@ def _block_rows(ids: list[int], hashes: list[np.ndarray], owners: int) -> Iterat
             yield _packed(o, False, doc[mine], place[mine], kept[mine], all_ids)
 
 
-def _marks(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    """A row of MARKS for each document."""
-    by = np.lexsort((place, doc))
-    doc, place = doc[by], place[by].astype("<u4")
-    firsts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1 if len(doc) else 0))
-    parts = [part.tobytes() for part in np.split(place, firsts[1:])] if len(doc) else []
-    return pa.RecordBatch.from_arrays([pa.array(doc[firsts]), pa.array(parts, pa.binary())], names=["doc_id", "places"])
+def _by_document(doc: np.ndarray, place: np.ndarray, owners: int) -> Iterator[tuple]:
+    """Rows of PACKED for marked windows, each for the partition that owns the document."""
+    ids, index = np.unique(doc, return_inverse=True)
+    owner = ((ids.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(33)).astype(np.int64) % owners
+    by = np.lexsort((place, index, owner[index]))
+    index, place = index[by], place[by]
+    cuts = np.searchsorted(owner[index], np.arange(owners + 1))
+    for o, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        if end > start:
+            yield _packed(o, True, index[start:end], place[start:end], None, ids)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = [column.split()[0] for column in PACKED.split(", ")]
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
 def repeated_windows(docs: DataFrame, window_words: int = 20, owners: int | None = None) -> DataFrame:
-    """(doc_id, places): starts of the windows that also start earlier, packed as
-    unsigned 32-bit integers; a document may have several rows.
+    """(doc_id, places): for each document that has any, the starts of its windows that
+    also start earlier, packed as unsigned 32-bit integers.
 
     ``docs`` needs doc_id and text without nulls. ``owners`` is the number of
     partitions that hold the hashes; it defaults to the session's number of
     shuffle partitions.
     """
     owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = [field.split()[0] for field in PACKED.split(", ")]
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
 
     def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block() -> pa.RecordBatch:
-            columns = list(zip(*_block_rows(ids, hashes, owners)))
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
         ids, hashes, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
@@ -164,29 +166,40 @@ def repeated_windows(docs: DataFrame, window_words: int = 20, owners: int | None
                     hashes.append(found)
                     held += len(found)
                 if held >= BLOCK_WINDOWS:
-                    yield block()
+                    yield _batch(list(_block_rows(ids, hashes, owners)))
                     ids, hashes, held = [], [], 0
         if held:
-            yield block()
+            yield _batch(list(_block_rows(ids, hashes, owners)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, doc_ids, places = [], [], []
+        hashes, found, marked = [], [], []
         for batch in batches:
             for row in batch.to_pylist():
                 doc, place = _unpacked(row)
-                if row["marked"]:
-                    yield _marks(doc, place)
-                else:
+                (marked if row["marked"] else found).append((doc, place.astype(np.uint32)))
+                if not row["marked"]:
                     hashes.append(_unplanes(row["hashes"], KEPT_HASH_BYTES, np.uint64))
-                    doc_ids.append(doc)
-                    places.append(place.astype(np.uint32))
         if hashes:
-            doc, place = np.concatenate(doc_ids), np.concatenate(places)
+            doc, place = map(np.concatenate, zip(*found))
+            found.clear()
             later = _later_ones(np.concatenate(hashes), doc, place)
-            yield _marks(doc[later], place[later])
+            marked.append((doc[later], place[later]))
+        if marked and (rows := list(_by_document(*map(np.concatenate, zip(*marked)), owners))):
+            yield _batch(rows)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [_unpacked(row) for batch in batches for row in batch.to_pylist()]
+        if parts:
+            doc, place = map(np.concatenate, zip(*parts))
+            by = np.lexsort((place, doc))
+            doc, place = doc[by], place[by].astype("<u4")
+            firsts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+            places = pa.array([part.tobytes() for part in np.split(place, firsts[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(doc[firsts]), places], names=["doc_id", "places"])
 
     packed = docs.select("doc_id", "text").mapInArrow(hash_blocks, PACKED)
-    return packed.repartitionById(owners, F.col("owner")).mapInArrow(count, MARKS)
+    marked = packed.repartitionById(owners, F.col("owner")).mapInArrow(count, PACKED)
+    return marked.repartitionById(owners, F.col("owner")).mapInArrow(gather, "doc_id long, places binary")
 
 
 def removal_intervals(places: np.ndarray, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,15 +222,14 @@ def without_repeats(docs: DataFrame, window_words: int = 20, owners: int | None
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
     marks = repeated_windows(texts.where("doc_id IS NOT NULL"), window_words, owners)
-    marks = marks.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
     kinds = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, removed, kept_texts = [], [], [], []
-            for text, parts in zip(utf8(batch["text"]), batch["places"].to_pylist()):
+            for text, packed in zip(utf8(batch["text"]), batch["places"].to_pylist()):
                 words = text.split()
-                places = np.unique(np.frombuffer(b"".join(parts or []), dtype="<u4").astype(np.int64))
+                places = np.unique(np.frombuffer(packed or b"", dtype="<u4").astype(np.int64))
                 starts, ends = removal_intervals(places, window_words)
                 spans = list(zip(starts.tolist(), np.minimum(ends, len(words)).tolist()))
                 kept, at = [], 0
