@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     a node with itself.
     """
     shared_root(links.sparkSession)
-    edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     edges = edges.where("a <> b").distinct().checkpoint()
     merges: list[DataFrame] = []
