@@ -152,9 +152,10 @@ class ItemIndex:
         words = words_of(text)
         lists = self.reachable(set(words))
         best: dict[int, tuple[float, float, float]] = {}
+        step = max(1, self.longest)
         # Passages of twice the longest item, half overlapping: every item lies wholly in one.
-        for start in range(0, len(words) if lists else 0, self.longest):
-            inside = words[start : start + 2 * self.longest]
+        for start in range(0, len(words) if lists else 0, step):
+            inside = words[start : start + 2 * step]
             present = set(inside)
             for number, score in self.retrieve([lists[word] for word in lists.keys() & present]):
                 item = self.items[number]

@@ -113,7 +113,7 @@ def _linker(least_cosine: float):
 
 def near_duplicate_vectors(
     embeddings: DataFrame, least_cosine: float = 0.98, blocks: int = 2, words: int = 32,
-    cap_share: float = 0.015, tile_vectors: int = 1000,
+    cap_share: float = 0.025, tile_vectors: int = 1000,
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
@@ -126,7 +126,7 @@ def near_duplicate_vectors(
 
     ``words ** blocks`` filters each hold about ``cap_share`` of all vectors. More
     vectors want more filters with smaller caps; the product of their number and
-    ``cap_share``, here 15, is the mean number of filters of a vector and decides
+    ``cap_share``, here about 25, is the mean number of filters of a vector and decides
     how many links are found.
     """
     shared_root(embeddings.sparkSession)
