@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ballotlens.functions.markers import END_MARKER, HEADER_PREFIXES, START_MARKER
 
 _TIMESTAMP_SHAPE = (
-    r"^(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    r"^(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 )
-_INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+_INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 # Key used for "no machine code": outside the 32-bit range, so it can never
 # collide with a parsed code, and it lets NULL codes form one ordinary group.
 NULL_DEVICE_KEY = -(2**31) - 1

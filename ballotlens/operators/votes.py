@@ -199,7 +199,8 @@ def vote_sessions(typed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, top_li
     """Per-file vote sessions over typed log lines (copies counted once).
     ``top_line`` as in :func:`file_sequence`; by default it is read from
     ``typed``'s line numbers."""
-    narrow = unique_lines(typed.select(*SEQUENCE_COLUMNS))
+    # Other lines change no session, so they are left out before the first shuffle.
+    narrow = unique_lines(typed.select(*SEQUENCE_COLUMNS).where(classify_message("message").isNotNull()))
     if top_line is None:
         top_line = max_line(typed)
     seq = file_sequence(narrow, chunk_rows=chunk_rows, top_line=top_line)

@@ -696,15 +696,17 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def heavy_hitter_machines(spark: SparkSession, data_dir: str, share: float = 0.01,
                           tracked: int = 10_000) -> DataFrame:
     """Machine codes with an outsized share of lines, from a frequent-items
-    sketch of bounded size (``tracked`` counters, error about 3.5/tracked of
-    all lines). Reports codes whose estimate reaches three quarters of
+    sketch of bounded size (``tracked`` counters or, for a small ``share``, as
+    many as it needs; error about 3.5/tracked of all lines). Reports codes whose estimate reaches three quarters of
     ``share``, so every code at ``share`` or above is listed and none far
     below it."""
     u = votes.unique_lines(log_lines(spark, data_dir).select("source", "line_no", "device_code"))
     u = u.where(F.col("device_code").isNotNull())
+    # The sketch's error must stay below a quarter of the share.
+    tracked = max(tracked, math.ceil(14 / share))
     # At most 1 / (0.75 * share) codes can reach the report threshold; ask
     # the sketch for twice that many so none is cut off.
-    k = min(tracked, int(math.ceil(2 / (0.75 * share))))
+    k = math.ceil(2 / (0.75 * share))
     summary = u.agg(F.count(F.lit(1)).alias("n"),
                     F.expr(f"approx_top_k(device_code, {k}, {tracked})").alias("top"))
     items = summary.select("n", F.explode("top").alias("t"))

@@ -46,7 +46,7 @@ def split_log_text(text: Column, keep_blank: bool = False) -> Column:
         lines,
         lambda ln, i: F.struct(
             (i + 1).cast("bigint").alias("line_no"),
-            F.regexp_replace(ln, "\r$", "").alias("line"),
+            F.regexp_replace(ln, r"\r\z", "").alias("line"),
         ),
     )
     if keep_blank:
