@@ -20,7 +20,6 @@ row of chunk ``c + 1`` of the same key.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,9 +31,10 @@ from ballotlens.runtime import shared_root
 # Rows per chunk of a log file (by line number), and the row count above which
 # a machine's time-ordered sequence is split into time chunks.
 DEFAULT_CHUNK_ROWS = 1_000_000
-# At most this many keys are split; the split table is broadcast, so its size
-# is bounded by this number of rows whatever the data size.
-MAX_SPLIT_KEYS = 100_000
+# Rows are counted in cells of so many seconds to choose the time chunks.
+CELL_SECONDS = 600
+# Split keys and crowded cells go to every task only if they are fewer than this.
+MAX_BROADCAST_ROWS = 100_000
 # ``top_line`` value meaning "not known": always use the chunk carry path.
 UNKNOWN_TOP_LINE = -1
 
@@ -84,45 +84,42 @@ def line_chunks(df: DataFrame, line_col: str = "line_no", chunk_rows: int = DEFA
 
 
 def time_chunks(df: DataFrame, keys: list[str], ts_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                chunk_col: str = "chunk", max_split_keys: int = MAX_SPLIT_KEYS,
-                sizing: DataFrame | None = None, sizing_fraction: float = 1.0) -> tuple[DataFrame, bool]:
+                chunk_col: str = "chunk", sizing: DataFrame | None = None,
+                sizing_fraction: float = 1.0) -> tuple[DataFrame, bool]:
     """Chunk each key's rows by time, splitting only keys with many rows.
 
-    A key with more than ``threshold`` rows gets chunks of a fixed width in
-    whole seconds, sized so that a chunk holds about ``threshold`` rows on
-    average; every other key is one chunk. The threshold is raised when needed
-    so that at most ``max_split_keys`` keys are split, which bounds the size
-    of the table of split keys (collected, then broadcast). Rows with a NULL
-    time go to chunk 0. Statistics come from ``sizing`` when given: any
-    frame with the same keys and time column whose counts, divided by
-    ``sizing_fraction``, approximate ``df``'s (such as a seeded sample). The
-    chunking only spreads work; results never depend on it.
+    A key with more than ``chunk_rows`` rows gets a chunk for each time cell of
+    ``CELL_SECONDS``, and a cell with more than ``chunk_rows`` rows is split again
+    into narrower chunks, so a few lines with a wrong clock change no other chunk.
+    Every other key is one chunk. Rows with a NULL time come first. Counts come
+    from ``sizing`` when given: any frame with the same keys and time column
+    whose counts, divided by ``sizing_fraction``, approximate ``df``'s (such as a
+    seeded sample). The chunking only spreads work; results never depend on it.
     Returns (chunked frame, single_chunk).
     """
     epoch = F.unix_seconds(F.col(ts_col))
-    stats = (df if sizing is None else sizing).groupBy(*keys).agg(
+    cell = F.floor(epoch / CELL_SECONDS).alias("__cell")
+    counts = (df if sizing is None else sizing).groupBy(*keys, cell).agg(
         (F.count(F.lit(1)) / F.lit(float(sizing_fraction))).alias("__n"),
-        F.min(epoch).alias("__lo"), F.max(epoch).alias("__hi"),
-    )
-    # One row per key; kept so the two small actions below read it once.
+        (F.max(epoch) - F.min(epoch) + 1).alias("__span"))
+    # Read several times below, so kept.
     shared_root(df.sparkSession)
-    stats = stats.checkpoint()
-    total = stats.agg(F.sum("__n")).first()[0] or 0
-    threshold = max(int(chunk_rows), int(math.ceil(total / max_split_keys)))
-    width = F.greatest(
-        F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) * F.lit(threshold) / F.col("__n"))
-    ).cast("long").alias("__width")
-    # At most total / threshold <= max_split_keys rows.
-    split_rows = stats.where(F.col("__n") > threshold).select(*keys, width).collect()
-    if not split_rows:
+    counts = counts.checkpoint()
+    busy = counts.groupBy(*keys).agg(F.sum("__n").alias("__n")).where(F.col("__n") > chunk_rows)
+    if busy.isEmpty():
         return df.withColumn(chunk_col, F.lit(0).cast("long")), True
-    key_types = {f.name: f.dataType for f in df.schema.fields}
-    schema = ", ".join(f"{k} {key_types[k].simpleString()}" for k in keys) + ", __width long"
-    split = df.sparkSession.createDataFrame([tuple(r) for r in split_rows], schema)
-    chunked = df.join(F.broadcast(split), list(keys), "left")
-    return chunked.withColumn(
-        chunk_col, F.coalesce(F.floor(epoch / F.col("__width")), F.lit(0)).cast("long")
-    ).drop("__width"), False
+    width = F.greatest(F.lit(1), F.floor(F.col("__span") * chunk_rows / F.col("__n"))).cast("long")
+    crowded = counts.where(F.col("__n") > chunk_rows).select(*keys, "__cell", width.alias("__width"))
+    busy = busy.select(*keys, F.lit(True).alias("__busy"))
+    # Each row of either table stands for more than chunk_rows rows.
+    if counts.agg(F.sum("__n")).first()[0] <= chunk_rows * MAX_BROADCAST_ROWS:
+        busy, crowded = F.broadcast(busy), F.broadcast(crowded)
+    placed = df.withColumn("__cell", cell).join(busy, keys, "left").join(crowded, [*keys, "__cell"], "left")
+    start = F.col("__cell") * CELL_SECONDS
+    step = F.coalesce("__width", F.lit(CELL_SECONDS))
+    chunk = F.coalesce(start + F.floor((epoch - start) / step) * step, F.lit(-(1 << 62)))
+    chunk = F.when(F.col("__busy"), chunk).otherwise(0).cast("long")
+    return placed.select(*df.columns, chunk.alias(chunk_col)), False
 
 
 def scan_sequence(

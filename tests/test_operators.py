@@ -1,4 +1,4 @@
-"""Operator guarantees: the split-key table stays within its bound, global
+"""Operator guarantees: only busy keys are split, global
 ranks equal a sort, and components converge on long chains."""
 
 from __future__ import annotations
@@ -8,31 +8,28 @@ import random
 
 from pyspark.sql import functions as F
 
+from ballotlens.operators import sequences
 from ballotlens.operators.graph import bipartite_components
 from ballotlens.operators.ranking import global_rank
-from ballotlens.operators.sequences import time_chunks
 
 
-def test_split_keys_are_bounded(spark):
+def test_only_busy_keys_are_split(spark, monkeypatch):
     base = dt.datetime(2024, 10, 27, 8)
     sizes = {0: 5000, **{k: 100 for k in range(1, 20)}}
     rows = [(k, base + dt.timedelta(seconds=i)) for k, n in sizes.items() for i in range(n)]
     df = spark.createDataFrame(rows, "k long, ts timestamp")
-    total = len(rows)
-
-    # Room for 3 split keys raises the threshold to a third of the rows:
-    # only the hot key is split.
-    chunked, single = time_chunks(df, ["k"], "ts", chunk_rows=10, max_split_keys=3)
-    assert not single and chunked.count() == total
-    per = {r.k: r.n for r in chunked.groupBy("k").agg(F.count_distinct("chunk").alias("n")).collect()}
-    assert per[0] >= 2 and all(n == 1 for k, n in per.items() if k != 0)
-
-    # With room for 100, the threshold is total / 100 rows and every key
-    # above it is split into chunks of about that size.
-    chunked, single = time_chunks(df, ["k"], "ts", chunk_rows=10, max_split_keys=100)
-    per = chunked.groupBy("k").agg(F.count_distinct("chunk").alias("n")).collect()
-    assert all(r.n > 1 for r in per)
-    assert chunked.groupBy("k", "chunk").count().agg(F.max("count")).first()[0] <= -(-total // 100)
+
+    # The tables of split keys are joined alike, whether or not they are small enough to broadcast.
+    for most in (sequences.MAX_BROADCAST_ROWS, 0):
+        monkeypatch.setattr(sequences, "MAX_BROADCAST_ROWS", most)
+        chunked, single = sequences.time_chunks(df, ["k"], "ts", chunk_rows=100)
+        assert not single and chunked.count() == len(rows)
+        chunks = chunked.groupBy("k", "chunk").agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+        found = sorted((r.k, r.chunk, r.n, r.first, r.last) for r in chunks.collect())
+        assert [n for k, _, n, _, _ in found if k] == [100] * 19
+        assert max(n for _, _, n, _, _ in found) == 100
+        # Chunks follow each other in time.
+        assert all(a[4] < b[3] for a, b in zip(found, found[1:]) if a[0] == b[0])
 
 
 def test_global_rank_equals_sort(spark):

@@ -48,3 +48,18 @@ def test_hot_machine_is_split(spark):
     split = sorted(tuple(r) for r in votes.vote_pairs(typed, chunk_rows=500).collect())
     whole = sorted(tuple(r) for r in votes.vote_pairs(typed, chunk_rows=10_000_000).collect())
     assert split == whole and len(whole) == 3000 + 3 * 20
+
+
+def test_one_wrong_clock_leaves_the_chunks_small(spark):
+    rows = skewed_rows()
+    source, line, _, *rest = rows[0]
+    rows.append((source, 999_999, "01/01/2099 00:00:00", *rest))
+    typed = parse_event_log(spark.createDataFrame(rows, ", ".join(
+        f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in LOG_COLUMNS)))
+    kept = votes.keep_vote_markers(typed)
+    # Chunks of 50 rows also split the cells, which hold 120 rows here.
+    for chunk_rows in (500, 50):
+        chunked, _ = time_chunks(kept, ["device_id"], "event_ts", chunk_rows=chunk_rows)
+        assert chunked.groupBy("device_id", "chunk").count().agg({"count": "max"}).first()[0] <= 2 * chunk_rows
+        split = sorted(tuple(r) for r in votes.vote_pairs(typed, chunk_rows=chunk_rows).collect())
+        assert split == sorted(tuple(r) for r in votes.vote_pairs(typed).collect())
