@@ -7,7 +7,7 @@ only on the set of distinct lines seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,14 @@ KEPT_SCHEMA = T.StructType([
     T.StructField("app", T.StringType()),
     T.StructField("message", T.StringType()),
     T.StructField("check_code", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
+# Stored lines lie in so many folders by machine.
+MACHINE_BUCKETS = 64
+
+VOTES_SCHEMA = "source string, line_no long, event_ts timestamp, region string"
+# Region of sources whose name holds no state.
+NO_STATE = "-"
 
 
 def _lines_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -64,7 +71,7 @@ def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, li
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the fast-vote report current as lines arrive.
 
-    Each batch stores its kept voting lines, then recomputes the report rows
+    Each batch stores its kept voting lines by machine bucket, then recomputes the report rows
     of the machines it touched from all their stored lines (so pairs split
     across batches, and pairs broken by a late line, come out right) and
     commits a new report version: the untouched machines' rows plus the
@@ -74,13 +81,18 @@ def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, li
     stream = _lines_stream(spark, source_glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = votes.keep_vote_markers(parse_event_log(batch), cutoff=cutoff).select(*KEPT_SCHEMA.fieldNames())
-        write_batch(kept.dropDuplicates(["source", "line_no"]), kept_table, batch_id)
+        bucket = F.pmod(F.xxhash64(device_key("device_id")), F.lit(MACHINE_BUCKETS)).cast("int")
+        kept = votes.keep_vote_markers(parse_event_log(batch), cutoff=cutoff).withColumn("bucket", bucket)
+        kept = kept.select(*KEPT_SCHEMA.fieldNames()).dropDuplicates(["source", "line_no"])
+        write_batch(kept, kept_table, batch_id, partition_by="bucket")
         ids = [i for i in committed_batches(spark, kept_table) if i <= batch_id]
-        stored = read_batches(spark, kept_table, KEPT_SCHEMA, ids).withColumn("k", device_key("device_id"))
         touched = read_batches(spark, kept_table, KEPT_SCHEMA, [batch_id]).select(
-            device_key("device_id").alias("k")).distinct()
-        lines = stored.join(touched, "k", "left_semi").drop("k")
+            "bucket", device_key("device_id").alias("k")).distinct()
+        # At most MACHINE_BUCKETS values; the scan reads only their folders.
+        buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
+        stored = read_batches(spark, kept_table, KEPT_SCHEMA, ids).where(F.col("bucket").isin(buckets))
+        touched = touched.select("k")
+        lines = stored.withColumn("k", device_key("device_id")).join(touched, "k", "left_semi").drop("k", "bucket")
         pairs = votes.vote_pairs(lines, cutoff=cutoff)
         fresh = votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count)
         current = read_current(spark, report_table)
@@ -101,20 +113,43 @@ def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, li
 
 def stream_windowed_votes(spark: SparkSession, source_glob: str, root: str, window: str = "10 minutes",
                           lateness: str = "30 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Counted votes per state in event-time windows. A window is final once
-    the watermark (latest event time seen minus ``lateness``) passes its end;
-    later lines for it are dropped, and only final windows are written.
-    Copies of a line within the lateness allowance are counted once."""
-    out = f"{root}/windows"
-    ends = parse_event_log(_lines_stream(spark, source_glob, max_files_per_trigger)).where(
-        (F.col("message") == END_MARKER) & F.col("event_ts").isNotNull())
-    counted = (ends.withWatermark("event_ts", lateness)
-               .dropDuplicatesWithinWatermark(["source", "line_no"])
-               .groupBy(state_from_source("source").alias("state"), F.window("event_ts", window).alias("w"))
-               .agg(F.count(F.lit(1)).alias("votes"))
-               .select("state", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "votes"))
-    (counted.writeStream.outputMode("append").format("parquet").option("path", out)
+    """Counted votes per state in event-time windows: state, window_start,
+    window_end, votes, closed.
+
+    A window is ``closed`` once the latest vote of its own state is ``lateness``
+    past its end, so a state that is delivered late is not held against
+    another's clock. No line is dropped: a vote that arrives later still
+    corrects its window. Each batch stores its votes by state and recounts the
+    states it touched, so copies of a line count once however late they arrive.
+    """
+    kept_table, counts_table = f"{root}/kept", f"{root}/counts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ends = parse_event_log(batch).where((F.col("message") == END_MARKER) & F.col("event_ts").isNotNull())
+        region = F.coalesce(state_from_source("source"), F.lit(NO_STATE)).alias("region")
+        ends = ends.select("source", "line_no", "event_ts", region).dropDuplicates(["source", "line_no"])
+        write_batch(ends, kept_table, batch_id, partition_by="region")
+        ids = [i for i in committed_batches(spark, kept_table) if i <= batch_id]
+        # One row for each state.
+        touched = read_batches(spark, kept_table, VOTES_SCHEMA, [batch_id]).select("region").distinct()
+        regions = [row.region for row in touched.collect()]
+        stored = read_batches(spark, kept_table, VOTES_SCHEMA, ids).where(F.col("region").isin(regions))
+        fresh = stored.dropDuplicates(["source", "line_no"]).groupBy("region", F.window("event_ts", window).alias("w")).agg(
+            F.count(F.lit(1)).alias("votes"), F.max("event_ts").alias("latest"))
+        fresh = fresh.select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                             "votes", "latest")
+        current = read_current(spark, counts_table)
+        if current is not None:
+            fresh = current.where(~F.col("region").isin(regions)).unionByName(fresh)
+        commit_version(fresh, counts_table)
+
+    (_lines_stream(spark, source_glob, max_files_per_trigger).writeStream
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
-        .start().awaitTermination())
-    return spark.read.parquet(out)
+        .foreachBatch(handle).start().awaitTermination())
+    current = read_current(spark, counts_table)
+    if current is None:
+        return spark.createDataFrame(
+            [], "state string, window_start timestamp, window_end timestamp, votes bigint, closed boolean")
+    clock = F.max("latest").over(Window.partitionBy("region")) - F.expr(f"INTERVAL '{lateness}'")
+    return current.select(F.nullif("region", F.lit(NO_STATE)).alias("state"), "window_start", "window_end", "votes",
+                          (F.col("window_end") <= clock).alias("closed"))

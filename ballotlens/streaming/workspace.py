@@ -19,7 +19,7 @@ from ballotlens.runtime import shared_root
 _BATCH_PREFIX = "batch_id="
 # Layout version of job folders; bumped when a job's stored layout changes,
 # so a new release never resumes from state it cannot read.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -53,13 +53,18 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table}/{_BATCH_PREFIX}{batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing that batch's folder."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's rows, replacing that batch's folder. With
+    ``partition_by`` later reads that filter on that column skip other folders."""
+    if partition_by:
+        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(batch_path(table, batch_id))
+    else:
+        df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | str, ids: list[int]) -> DataFrame:
     """Rows of the given batch folders (an empty frame when there are none)."""
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[batch_path(table, i) for i in ids])
+    read = spark.read.schema(schema).option("basePath", table).parquet(*[batch_path(table, i) for i in ids])
+    return read.drop("batch_id")

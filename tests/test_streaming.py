@@ -48,9 +48,12 @@ def test_fast_vote_report_stream(spark, sf001, landing, tmp_path):
 
 
 def test_windowed_votes_stream(spark, sf001, landing, tmp_path):
-    got = log_streams.stream_windowed_votes(spark, landing, str(tmp_path / "wv"), max_files_per_trigger=7)
-    rows = got.collect()
-    assert rows and all(r.votes > 0 for r in rows)
-    keys = [(r.state, r.window_start) for r in rows]
-    assert len(keys) == len(set(keys))
+    one_by_one = log_streams.stream_windowed_votes(spark, landing, str(tmp_path / "wv"), max_files_per_trigger=1)
+    at_once = log_streams.stream_windowed_votes(spark, landing, str(tmp_path / "wv7"), max_files_per_trigger=7)
+    rows = one_by_one.collect()
+    assert rows_of(one_by_one) == rows_of(at_once)
+    typed = unique_typed_log(spark, sf001)
+    counted = typed.where("message = 'O voto do eleitor foi computado' AND event_ts IS NOT NULL").count()
+    assert sum(r.votes for r in rows) == counted
+    assert {r.closed for r in rows} == {True, False}
     assert all((r.window_end - r.window_start).total_seconds() == 600 for r in rows)
