@@ -13,8 +13,9 @@ from ballotlens.operators.batches import number_batches
 from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS, UNKNOWN_TOP_LINE
 from ballotlens.plans.common import prepare_session
 from ballotlens.plans.registry import ALL_REGISTRY_COLUMNS, distinct_assignments, publish_zone_registry
+from ballotlens.runtime import shared_root
 from ballotlens.sinks.writers import append_parquet, overwrite_parquet, write_csv_batches
-from ballotlens.sources.archives import entries_without_content, expand_archives
+from ballotlens.sources.archives import entries_without_content, expand_archives, list_members
 from ballotlens.sources.event_log import LOG_CHARSET, explode_log_text, split_log_text
 from ballotlens.sources.tables import log_archives
 
@@ -58,9 +59,9 @@ def archive_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members of every readable outer archive, with size and the job that
+    """Members of every outer archive that opens, with size and the job that
     would take them (``log`` for names ending in jez, ``registry`` for csv)."""
-    e = entries_without_content(_archives(spark, data_dir)).where(F.col("record") == "member")
+    e = list_members(_archives(spark, data_dir))
     kind = (F.when(F.col("member").endswith("jez"), "log")
             .when(F.col("member").endswith("csv"), "registry").otherwise("other"))
     return e.select("archive", "member", "bytes", kind.alias("kind"))
@@ -88,19 +89,16 @@ def archive_quarantine(spark: SparkSession, data_dir: str, output_path: str | No
 # ---------------------------------------------------------------- logs in archives
 
 
-# Share of archives expanded to size the per-machine time chunks.
-SAMPLE_ARCHIVES = 0.1
-
-
-def _log_entries_of(archives: DataFrame) -> DataFrame:
+def log_entries_of(archives: DataFrame) -> DataFrame:
+    """Log files inside ``archives`` (path, arrived_ts, archive_id, content), with their bytes."""
     e = expand_archives(archives).where(F.col("record") == "log")
-    return e.select("archive", F.concat_ws("/", "archive", "member").alias("source"), "member",
+    return e.select("archive", F.concat_ws("/", "archive", "member").alias("source"), "outer_member",
                     "depth", "wave", "bytes", "content")
 
 
 def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log files inside the archives, with their bytes."""
-    return _log_entries_of(_archives(spark, data_dir))
+    return log_entries_of(_archives(spark, data_dir))
 
 
 def lines_of(entries: DataFrame) -> DataFrame:
@@ -126,8 +124,8 @@ def nested_archive_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.decode(F.col("content"), LOG_CHARSET)
     return e.select(
         "source", "archive",
-        F.substring_index("member", "/", 1).alias("member"),
-        file_stem(F.substring_index("member", "/", 1)).alias("stem"),
+        F.col("outer_member").alias("member"),
+        file_stem("outer_member").alias("stem"),
         "wave", "depth",
         F.size(split_log_text(text)).cast("bigint").alias("lines"),
         "bytes",
@@ -141,12 +139,11 @@ def fast_vote_report_from_archives(spark: SparkSession, data_dir: str, limit_sec
     """The fast-vote report straight from delivered archives. Unreadable
     archives add no lines (and are appended to ``quarantine_path`` when
     given); the report is appended to ``output_path`` when given."""
-    typed = archive_log_lines(spark, data_dir).drop("archive", "wave")
-    # Chunk sizes from the lines of a sample of the archives, so the
-    # archives are expanded once for the result only.
-    sample = lines_of(_log_entries_of(log_archives(spark, data_dir).sample(fraction=SAMPLE_ARCHIVES, seed=11)))
-    pairs = votes.vote_pairs(typed, cutoff=cutoff, chunk_rows=chunk_rows, sample=sample.drop("archive", "wave"),
-                             sample_fraction=SAMPLE_ARCHIVES)
+    # The archives are opened once; only the lines that can pair are kept.
+    shared_root(spark)
+    kept = votes.keep_vote_markers(archive_log_lines(spark, data_dir), cutoff=cutoff)
+    kept = kept.select("source", "line_no", "event_ts", "device_id", "app", "message").checkpoint()
+    pairs = votes.vote_pairs(kept, cutoff=cutoff, chunk_rows=chunk_rows)
     report = votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count)
     if quarantine_path:
         archive_quarantine(spark, data_dir, output_path=quarantine_path)
@@ -178,11 +175,11 @@ def session_batches(spark: SparkSession, data_dir: str, batch_size: int = 101) -
 
 def archive_sessions(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Vote sessions of archive log lines, per log file, with dataset and wave."""
-    meta = lines.select("source", "dataset", "wave").distinct()
+    # The file's dataset and wave travel in its key, so no join brings them back.
+    keyed = lines.withColumn("source", F.struct("source", "dataset", "wave"))
     # Line counts of archive logs are unknown without expanding them again.
-    s = votes.vote_sessions(lines.drop("archive", "dataset", "wave"), chunk_rows=chunk_rows,
-                            top_line=UNKNOWN_TOP_LINE)
-    return s.join(meta, "source")
+    s = votes.vote_sessions(keyed, chunk_rows=chunk_rows, top_line=UNKNOWN_TOP_LINE)
+    return s.select("source.*", *[c for c in s.columns if c != "source"])
 
 
 def vote_sessions_from_archives(spark: SparkSession, data_dir: str, batch_size: int = 101,
@@ -194,8 +191,12 @@ def vote_sessions_from_archives(spark: SparkSession, data_dir: str, batch_size:
     without a vote go to ``discarded_path``; unreadable archives to
     ``quarantine_path``."""
     lines = tagged_log_lines(spark, data_dir)
-    labels = batches_of(lines, batch_size=batch_size).select("source", "batch")
-    s = archive_sessions(lines, chunk_rows=chunk_rows).join(labels, "source")
+    # Kept, so that numbering the batches does not open the archives again.
+    shared_root(spark)
+    s = archive_sessions(lines, chunk_rows=chunk_rows).checkpoint()
+    voting = s.select("source", "dataset", "wave").distinct()
+    labels = number_batches(voting, batch_size=batch_size).select("source", "batch")
+    s = s.join(labels, "source")
     out = s.select(
         "source", "end_line_no", "dataset", "wave", "batch", "start_line_no", "device_id",
         "round", "device_model", "municipality", "zone", "polling_place", "section",

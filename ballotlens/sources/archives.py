@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import io
 import math
+import struct
 import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +58,10 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("bytes", T.LongType(), True),
     T.StructField("content", T.BinaryType(), True),
     T.StructField("reason", T.StringType(), True),
+    # the ``jez`` member of the outer archive that a log comes from
+    T.StructField("outer_member", T.StringType(), True),
 ])
+MEMBER_SCHEMA = "archive string, member string, bytes long"
 
 
 def _reason(content: bytes | None) -> str:
@@ -137,11 +141,11 @@ def _inner_rows(archive: str, name: str, raw: bytes | None, want_content: bool)
             for leaf, leaf_data in nested:
                 if leaf.filename.endswith(LOG_FILE_SUFFIX):
                     yield {"archive": archive, "record": "log", "member": f"{sub_path}/{leaf.filename}",
-                           "depth": 3, "wave": "B", "bytes": leaf.file_size,
+                           "depth": 3, "wave": "B", "bytes": leaf.file_size, "outer_member": name,
                            "content": leaf_data if want_content else None}
         elif sub.filename.endswith(LOG_FILE_SUFFIX):
             yield {"archive": archive, "record": "log", "member": sub_path, "depth": 2, "wave": "A",
-                   "bytes": sub.file_size, "content": data if want_content else None}
+                   "outer_member": name, "bytes": sub.file_size, "content": data if want_content else None}
 
 
 def _frame(rows: list[dict], cols: list[str]) -> pd.DataFrame:
@@ -224,6 +228,34 @@ def expand_archives(archives: DataFrame, with_content: bool = True, once_per_pat
     return outer.repartition("archive", "member").mapInPandas(_inner_stage(with_content), ENTRY_SCHEMA)
 
 
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for archive, content in zip(batch["archive"], batch["content"]):
+            try:
+                files = _files(zipfile.ZipFile(io.BytesIO(content or b"")))
+            except (zipfile.BadZipFile, NotImplementedError, ValueError, EOFError, struct.error):
+                continue
+            rows += [(archive, info.filename, info.file_size) for info in files]
+        yield pd.DataFrame(rows, columns=["archive", "member", "bytes"])
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """(archive, member, bytes) from the directory of every outer archive that
+    opens as a ZIP. Members are not opened, so a damaged one is listed too."""
+    src = first_deliveries(archives).select(F.col("path").alias("archive"), "content")
+    return src.mapInPandas(_listed, MEMBER_SCHEMA)
+
+
+def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIP files landed anywhere under ``folder`` as archives: archive_id, path
+    (below the folder), arrived_ts (the file's time) and content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip").load(folder)
+    root = files.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/")
+    below = F.substring_index("path", root + "/", -1)
+    return files.select(F.xxhash64("path").alias("archive_id"), below.alias("path"), F.col("modificationTime").alias("arrived_ts"), "content")
+
+
 def entries_without_content(archives: DataFrame, once_per_path: bool = True) -> DataFrame:
     """Entry rows without member bytes (for listings and error reports)."""
     return expand_archives(archives, with_content=False, once_per_path=once_per_path)

@@ -37,9 +37,9 @@ class _ListItems(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.class_token = class_token
         self.state = "before"  # before -> inside -> done
-        self.ul_depth = 0
+        self.lists: list[str] = []  # tags of the open lists, the resource list first
         self.items: list[dict] = []
-        self.open: list[tuple[int, int]] = []  # (item index, ul depth it was opened at)
+        self.open: list[tuple[int, int]] = []  # (item index, list depth it was opened at)
 
     def _close_items(self, min_depth: int) -> None:
         while self.open and self.open[-1][1] >= min_depth:
@@ -48,21 +48,19 @@ class _ListItems(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.state == "done":
             return
-        if tag == "ul":
-            if self.state == "before":
-                classes = (dict(attrs).get("class") or "").split()
-                if self.class_token in classes:
-                    self.state, self.ul_depth = "inside", 1
-            else:
-                self.ul_depth += 1
+        if self.state == "before":
+            classes = (dict(attrs).get("class") or "").split()
+            if tag == "ul" and self.class_token in classes:
+                self.state, self.lists = "inside", [tag]
             return
-        if self.state != "inside":
+        if tag in ("ul", "ol"):
+            self.lists.append(tag)
             return
         if tag == "li":
             # An unclosed sibling item ends where the next one starts.
-            self._close_items(self.ul_depth)
+            self._close_items(len(self.lists))
             self.items.append({"parts": [], "href": None, "has_a": False})
-            self.open.append((len(self.items) - 1, self.ul_depth))
+            self.open.append((len(self.items) - 1, len(self.lists)))
         elif tag == "a":
             href = dict(attrs).get("href")
             for idx, _ in self.open:
@@ -73,13 +71,19 @@ class _ListItems(HTMLParser):
     def handle_endtag(self, tag):
         if self.state != "inside":
             return
-        if tag == "ul":
-            self._close_items(self.ul_depth)
-            self.ul_depth -= 1
-            if self.ul_depth == 0:
+        if tag in self.lists:
+            # Lists left open inside the closed one end with it.
+            while self.lists.pop() != tag:
+                pass
+            self._close_items(len(self.lists) + 1)
+            if not self.lists:
                 self.state = "done"
-        elif tag == "li" and self.open:
-            self.open.pop()
+        elif tag == "li":
+            self._close_items(len(self.lists))
+
+    def parse_marked_section(self, i, report=1):
+        # Browsers read "<![...>" as a comment; the standard parser gives up on it.
+        return self.parse_bogus_comment(i)
 
     def handle_data(self, data):
         if self.state == "inside":
@@ -93,11 +97,8 @@ def list_items(html: str | None, class_token: str = RESOURCE_LIST_CLASS) -> list
     if not html:
         return []
     parser = _ListItems(class_token)
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        return []
+    parser.feed(html)
+    parser.close()
     return [(i + 1, " ".join("".join(it["parts"]).split()), it["href"]) for i, it in enumerate(parser.items)]
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ballotlens.operators.batches import number_batches
 from ballotlens.plans import archives as A
-from tests.helpers import write_table
+from ballotlens.sources.archives import read_zip_folder
+from tests.helpers import rows_of, write_table
 
 SEVEN_ZIP = bytes([0x37, 0x7A, 0xBC, 0xAF, 0x27, 0x1C]) + b"\x00\x04rest"
 
@@ -197,3 +198,25 @@ def test_registry_from_archives(spark, data_dir, tmp_path):
     assert reg.count() == 3
     back = spark.read.parquet(out)
     assert back.count() == 3 and back.where(F.col("SG_UF").isNull()).count() == 1
+
+
+def test_members_in_folders_and_damaged_members(spark, tmp_path):
+    # Made up: a log in a folder, and an archive whose only member is damaged.
+    foldered = zip_bytes({"dir/s1.logjez": zip_bytes({"logd.dat": ALT, "old.jez": zip_bytes({"x/logd.dat": ALT})})})
+    stored = io.BytesIO()
+    with zipfile.ZipFile(stored, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("s2.logjez", b"some content")
+    damaged = stored.getvalue().replace(b"some content", b"sOme content")
+    write_table(str(tmp_path), "log_archives", [(1, "a.zip", T0, foldered), (2, "b.zip", T0, damaged)], ARCHIVE_SCHEMA)
+    logs = {(r.member, r.stem, r.wave) for r in A.nested_archive_logs(spark, str(tmp_path)).collect()}
+    assert logs == {("dir/s1.logjez", "s1", "A"), ("dir/s1.logjez", "s1", "B")}
+    members = {(r.archive, r.member, r.kind) for r in A.archive_members(spark, str(tmp_path)).collect()}
+    assert members == {("a.zip", "dir/s1.logjez", "log"), ("b.zip", "s2.logjez", "log")}
+
+
+def test_a_folder_of_zip_files_gives_the_lines_of_the_table(spark, data_dir, tmp_path):
+    for _, path, _, content in ARCHIVES:
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    archives = read_zip_folder(spark, str(tmp_path))
+    assert rows_of(A.lines_of(A.log_entries_of(archives))) == rows_of(A.archive_log_lines(spark, data_dir))

@@ -3,6 +3,7 @@
 import pyarrow as pa
 
 from ballotlens.plans import listings as L
+from ballotlens.sources.listings import list_items
 from tests.helpers import write_table
 
 # Made-up portal pages.
@@ -64,3 +65,10 @@ def test_listed_versus_landed(spark, tmp_path):
     ]
     counts = sorted(((r.dataset or ""), r.listed, r.landed) for r in L.listing_dataset_counts(spark, d).collect())
     assert counts == [("", 2, 0), ("2024_2t_RJ", 1, 0), ("2024_2t_SP", 1, 1)]
+
+
+def test_ordered_lists_and_odd_markup():
+    assert list_items('<ul class="resource-list"><li>A <ol><li>b</li></ol> tail</li></ul><li>after</li>') == [
+        (1, "A b tail", None), (2, "b", None)]
+    # A section that is not HTML is a comment, and loses no item.
+    assert list_items('<ul class="resource-list"><li>A<![odd[ x ]]></li><li>B</li></ul>') == [(1, "A", None), (2, "B", None)]
