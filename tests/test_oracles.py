@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from ballotlens.plans import logs, registry
+from ballotlens.plans import audits, logs, registry
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -46,12 +46,17 @@ CASES = [
     (registry, "unexpected_devices", "UNEXPECTED_DEVICES_SQL"),
     (registry, "fast_votes_by_zone", "FAST_VOTES_BY_ZONE_SQL"),
     (registry, "zone_registry_upsert", "ZONE_REGISTRY_UPSERT_SQL"),
+    (audits, "machine_handovers", "MACHINE_HANDOVERS_SQL"),
+    (audits, "vote_stage_times", "VOTE_STAGE_TIMES_SQL"),
+    (audits, "unusual_log_sequences", "UNUSUAL_LOG_SEQUENCES_SQL"),
+    (audits, "section_audit", "SECTION_AUDIT_SQL"),
 ]
 
 # Jobs whose ordered scans are exercised again with tiny chunks, so that
 # values must be carried across chunk boundaries.
 CHUNKED = {"vote_pairs", "next_event", "header_context", "vote_sessions", "clock_regressions",
-           "abandoned_votes", "idle_gaps", "repeated_duration_streaks", "fast_vote_report_by_round"}
+           "abandoned_votes", "idle_gaps", "repeated_duration_streaks", "fast_vote_report_by_round",
+           "machine_handovers", "vote_stage_times", "unusual_log_sequences", "section_audit"}
 
 
 def _ids(case):
