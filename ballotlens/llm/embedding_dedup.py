@@ -25,8 +25,19 @@ from pyspark.sql import functions as F
 from ballotlens.llm.components import connected_components
 from ballotlens.runtime import shared_root
 
-#: Vectors decoded together.
-DECODED_AT_ONCE = 2048
+#: Partial products of code words that are scored together.
+SCORED_AT_ONCE = 1 << 21
+
+
+def code_words(vectors: int, blocks: int) -> int:
+    """Code words of a block, so that there is a filter for every 50 vectors, and 1,024 at least."""
+    return round(max(1024, vectors / 50) ** (1 / blocks))
+
+
+def share_of_filter(filters: int) -> float:
+    """The share of all vectors that a filter holds. A vector lies in 25 of 1,024 filters
+    and, as smaller caps share fewer neighbours, in slowly more of a larger number."""
+    return 25 * (filters / 1024) ** 0.2 / filters
 
 
 def product_code(dimension: int, blocks: int, words: int) -> list[np.ndarray]:
@@ -61,7 +72,10 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _decoder(blocks: int, words: int, cap_share: float):
+def _decoder(blocks: int, words: int):
+    cap_share = share_of_filter(words**blocks)
+    at_once = max(1, SCORED_AT_ONCE // words**2)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array(batch["dimension"])
@@ -69,8 +83,8 @@ def _decoder(blocks: int, words: int, cap_share: float):
                 code = product_code(dimension, blocks, words)
                 cap = NormalDist().inv_cdf(1 - cap_share) / np.sqrt(dimension)
                 alike = batch.filter(pa.array(sizes == dimension))
-                for at in range(0, len(alike), DECODED_AT_ONCE):
-                    part = alike.slice(at, DECODED_AT_ONCE)
+                for at in range(0, len(alike), at_once):
+                    part = alike.slice(at, at_once)
                     found = exceeded_filters(_unit(part["embedding"]), code, cap)
                     column = pa.array([filters.tolist() for filters in found], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, "filters"])
@@ -112,8 +126,7 @@ def _linker(least_cosine: float):
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, least_cosine: float = 0.98, blocks: int = 2, words: int = 32,
-    cap_share: float = 0.025, tile_vectors: int = 1000,
+    embeddings: DataFrame, least_cosine: float = 0.98, blocks: int = 2, words: int | None = None, tile_vectors: int = 1000,
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
@@ -124,10 +137,9 @@ def near_duplicate_vectors(
     hold null or non-finite components, and rows with a null vec_id or label, are
     linked with nothing. A row that repeats counts as another vector.
 
-    ``words ** blocks`` filters each hold about ``cap_share`` of all vectors. More
-    vectors want more filters with smaller caps; the product of their number and
-    ``cap_share``, here about 25, is the mean number of filters of a vector and decides
-    how many links are found.
+    There are ``words ** blocks`` filters. By default their number grows with that of
+    the vectors and their caps shrink, so the vectors that one is compared with grow
+    far more slowly than the table.
     """
     shared_root(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
@@ -137,7 +149,8 @@ def near_duplicate_vectors(
     classes = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = classes.withColumn("dimension", F.size("embedding"))
     schema = classes.withColumn("filters", F.array().cast("array<long>")).schema
-    decoded = classes.mapInArrow(_decoder(blocks, words, cap_share), schema).checkpoint()
+    words = words or code_words(embeddings.count(), blocks)
+    decoded = classes.mapInArrow(_decoder(blocks, words), schema).checkpoint()
 
     members = decoded.withColumn("filter", F.explode("filters"))
     key = ["label", "dimension", "filter"]
