@@ -11,7 +11,7 @@ from ballotlens.functions.scalars import dataset_tag, file_stem, parse_device_id
 from ballotlens.operators import votes
 from ballotlens.operators.batches import number_batches
 from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS, UNKNOWN_TOP_LINE
-from ballotlens.plans.common import prepare_session
+from ballotlens.plans.common import kept_result, prepare_session
 from ballotlens.plans.registry import ALL_REGISTRY_COLUMNS, distinct_assignments, publish_zone_registry
 from ballotlens.runtime import shared_root
 from ballotlens.sinks.writers import append_parquet, overwrite_parquet, write_csv_batches
@@ -148,6 +148,7 @@ def fast_vote_report_from_archives(spark: SparkSession, data_dir: str, limit_sec
     if quarantine_path:
         archive_quarantine(spark, data_dir, output_path=quarantine_path)
     if output_path:
+        report = kept_result(report)
         append_parquet(report, output_path)
     return report
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotlens.operators.votes import unique_lines
+from ballotlens.runtime import shared_root
 from ballotlens.sources.event_log import parse_event_log
 from ballotlens.sources.tables import log_lines
 
@@ -15,6 +16,12 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def kept_result(result: DataFrame) -> DataFrame:
+    """A result that is both written and returned, stored so it is computed once."""
+    shared_root(result.sparkSession)
+    return result.checkpoint()
+
+
 def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log lines with time and machine code parsed."""
     prepare_session(spark)

@@ -21,7 +21,7 @@ from ballotlens.operators import votes
 from ballotlens.operators.sequences import (
     DEFAULT_CHUNK_ROWS, Carry, line_chunks, max_line, scan_sequence, time_chunks,
 )
-from ballotlens.plans.common import SIZING_FRACTION, prepare_session, typed_log, typed_log_sample, unique_typed_log
+from ballotlens.plans.common import SIZING_FRACTION, kept_result, prepare_session, typed_log, typed_log_sample, unique_typed_log
 from ballotlens.plans.oracle_sql import (
     CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, SESSIONS_CTE, STATE_OF_SOURCE, with_ctes,
 )
@@ -158,6 +158,7 @@ def fast_vote_report(spark: SparkSession, data_dir: str, limit_sec: int = 5, min
     pairs = _pairs(spark, data_dir, cutoff=cutoff, chunk_rows=chunk_rows)
     report = votes.fast_vote_counts(pairs, limit_sec=limit_sec, min_count=min_count)
     if output_path:
+        report = kept_result(report)
         append_parquet(report, output_path)
     return report
 
@@ -333,6 +334,8 @@ def vote_sessions(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_
     ``batch_size`` files; files without a vote have no sessions, and with
     ``discarded_path`` they are reported there."""
     result = sessions(spark, data_dir, chunk_rows=chunk_rows)
+    if csv_path:
+        result = kept_result(result)
     if discarded_path:
         overwrite_parquet(empty_sources(spark, data_dir), discarded_path)
     if csv_path:

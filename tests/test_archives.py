@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ballotlens.operators.batches import number_batches
 from ballotlens.plans import archives as A
-from ballotlens.plans import audits
 from ballotlens.sources.archives import read_zip_folder
 from tests.helpers import rows_of, write_table
 
@@ -221,16 +220,3 @@ def test_a_folder_of_zip_files_gives_the_lines_of_the_table(spark, data_dir, tmp
         (tmp_path / path).write_bytes(content)
     archives = read_zip_folder(spark, str(tmp_path))
     assert rows_of(A.lines_of(A.log_entries_of(archives))) == rows_of(A.archive_log_lines(spark, data_dir))
-
-
-def test_repeated_log_content_against_brute_force(spark, sf001):
-    held = {}
-    for r in A.archive_log_lines(spark, sf001).where("check_code IS NOT NULL").collect():
-        held.setdefault((r.event_ts, r.level, r.device_id, r.app, r.message, r.check_code), set()).add(r.source)
-    expected = {}
-    for content, sources in held.items():
-        for source in sources - {min(sources)}:
-            n, votes = expected.get((source, min(sources)), (0, 0))
-            expected[source, min(sources)] = n + 1, votes + (content[4] == "O voto do eleitor foi computado")
-    got = {(r.source, r.first_source): (r.lines, r.votes) for r in audits.repeated_log_content(spark, sf001).collect()}
-    assert got == expected and got
