@@ -1,11 +1,13 @@
 """Near-duplicate embeddings found through spherical caps.
 
 Filters are directions on the sphere, and a vector belongs to each filter whose
-cap it lies in. The directions are structured: a vector's coordinates are cut
-into blocks, each block has a small random code, and a direction is any product
-of one code word for each block. All filters that a vector exceeds are therefore
-list-decoded block by block, without trying every direction. Vectors of the same
-label that share a filter are compared exactly, in double precision.
+cap it lies in. The directions are structured: space is cut into blocks, each
+block has a small random code, and a direction is any product of one code word
+for each block. All filters that a vector exceeds are therefore list-decoded
+block by block, without trying every direction. The blocks are random subspaces
+at right angles, not runs of coordinates, so every vector has about equal weight
+in each, also where a few coordinates carry most of it. Vectors of the same label
+that share a filter are compared exactly, in double precision.
 
 Equal vectors are merged first. Filters with many vectors are cut into tiles, so
 a task compares a bounded number of vectors, and a tile returns counts and one
@@ -15,6 +17,7 @@ representative for each vector, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -40,19 +43,20 @@ def share_of_filter(filters: int) -> float:
     return 25 * (filters / 1024) ** 0.2 / filters
 
 
+@lru_cache(maxsize=4)
 def product_code(dimension: int, blocks: int, words: int) -> list[np.ndarray]:
-    """Random unit code words for each block of coordinates; the same for every task."""
+    """Random unit code words for each block, a random subspace; the same for every task."""
     random = np.random.default_rng([dimension, blocks, words])
-    sizes = [len(part) for part in np.array_split(np.arange(dimension), min(blocks, dimension))]
-    code = [random.standard_normal((words, size)) for size in sizes]
-    return [part / np.linalg.norm(part, axis=1, keepdims=True) / np.sqrt(len(sizes)) for part in code]
+    axes = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
+    parts = np.array_split(axes, min(blocks, dimension))
+    code = [random.standard_normal((words, len(part))) for part in parts]
+    return [word / np.linalg.norm(word, axis=1, keepdims=True) @ part / np.sqrt(len(parts)) for word, part in zip(code, parts)]
 
 
 def exceeded_filters(unit: np.ndarray, code: list[np.ndarray], cap: float) -> list[np.ndarray]:
     """For each unit vector, the numbers of all filters with an inner product of ``cap``
     or more, and that of its nearest filter in any case."""
-    edges = np.cumsum([0, *[part.shape[1] for part in code]])
-    scores = [unit[:, start:end] @ part.T for start, end, part in zip(edges, edges[1:], code)]
+    scores = [unit @ part.T for part in code]
     best = [score.max(axis=1) for score in scores]
     least = np.minimum(cap, sum(best) - 1e-12)
     row, number, total = np.arange(len(unit)), np.zeros(len(unit), dtype=np.int64), np.zeros(len(unit))
