@@ -1,13 +1,14 @@
 """Conversations rebuilt from messages that quote each other.
 
 Messages carry earlier ones as lines led by ``>``, nested once for each reply.
-The lines of a message are parsed into passages of one quote level; quoted
-passages are hashed in a normalised form and joined to the message that said
-them first. The links from reply to original give each message its conversation
+The lines of a message are parsed into passages of one quote level. Each passage
+is hashed in a normalised form, whole and in parts (paragraphs, pairs of lines and
+lines), so a quotation of any part of a message is joined to the message that said
+it first. The links from reply to original give each message its conversation
 and its depth there, and what a message quotes is left out of its text.
 
 Everything runs as DataFrame functions. Originals are reduced to one for each
-passage before the join, so a phrase that many messages hold does not multiply.
+part before the join, so a phrase that many messages hold does not multiply.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def _normalised(text: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """(row, level, number, text): runs of lines with the same quote level, in order.
-    Announcements and blank lines are left out."""
+    """(row, level, number, text, plain): runs of lines with the same quote level, in order.
+    Announcements and blank lines are left out. ``plain`` is the text in normalised form,
+    with an empty line between paragraphs."""
     lines = messages.select("row", F.posexplode(F.split("text", r"\r?\n")).alias("line", "text"))
     marks = F.regexp_extract("text", MARKS, 0)
     lines = lines.select(
@@ -37,17 +39,29 @@ def passages(messages: DataFrame) -> DataFrame:
     ).where(~F.col("text").rlike(ANNOUNCEMENT) & F.col("text").rlike(r"\S"))
     in_order = Window.partitionBy("row").orderBy("line")
     starts = F.coalesce(F.col("level") != F.lag("level").over(in_order), F.lit(True))
+    gap = F.when(F.col("line") - F.lag("line").over(in_order) > 1, "\n").otherwise("")
+    lines = lines.withColumn("plain", F.concat(gap, _normalised(F.col("text"))))
     lines = lines.withColumn("starts", starts.cast("int")).withColumn("number", F.sum("starts").over(in_order))
-    runs = lines.groupBy("row", "level", "number").agg(F.array_sort(F.collect_list(F.struct("line", "text"))).alias("lines"))
-    return runs.select("row", "level", "number", F.array_join("lines.text", "\n").alias("text"))
+    runs = lines.groupBy("row", "level", "number").agg(F.array_sort(F.collect_list(F.struct("line", "text", "plain"))).alias("lines"))
+    return runs.select("row", "level", "number", F.array_join("lines.text", "\n").alias("text"), F.array_join("lines.plain", "\n").alias("plain"))
+
+
+def _parts(plain: Column) -> Column:
+    """A passage as a whole, its paragraphs, pairs of lines that follow each other, and
+    lines. Parts without letters or digits are left out."""
+    lines = F.filter(F.split(plain, "\n"), lambda line: line != "")
+    pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat(a, F.lit(" "), b))
+    paragraphs = F.transform(F.split(plain, "\n\n+"), lambda part: F.trim(F.replace(part, F.lit("\n"), F.lit(" "))))
+    return F.filter(F.concat(F.array(F.array_join(lines, " ")), paragraphs, pairs, lines), lambda part: part != "")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
     """One row per message: scope, message_id, author, thread_id, reply_to, depth, text.
 
     ``messages`` has scope (such as a mailbox or list), message_id (increasing in
-    time within the scope), author and text. A message replies to the latest of the
-    earlier messages whose own words it quotes at the lowest level; ``thread_id`` is
+    time within the scope), author and text. A message replies to the earlier message
+    whose own words make up most of what it quotes at the lowest level, and to the
+    latest of several; ``thread_id`` is
     the first message of its conversation, ``depth`` the number of replies before
     it, so ordering by (scope, thread_id, depth, message_id) puts every message after
     the one it answers. ``text`` is what the message itself says, and empty if it is
@@ -59,13 +73,16 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     shared_root(messages.sparkSession)
     messages = messages.select(F.monotonically_increasing_id().alias("row"), "scope", "message_id", "author", F.coalesce("text", F.lit("")).alias("text")).checkpoint()
-    parts = passages(messages).withColumn("said", F.sha2(_normalised(F.col("text")), 256)).checkpoint()
+    parts = passages(messages).checkpoint()
     heads = messages.select("row", "scope", "message_id")
-    placed = parts.select("row", "level", "said").join(heads, "row")
-    originals = placed.where("level = 0 AND message_id IS NOT NULL").groupBy("scope", "said").agg(F.min(F.struct("message_id", "row")).alias("first"))
-    quoted = placed.where("level > 0").join(originals, ["scope", "said"]).where("first.message_id < message_id")
-    nearest = F.min(F.struct("level", (-F.col("first.message_id")).alias("latest"), F.col("first.row").alias("up"))).alias("best")
-    links = quoted.groupBy("row").agg(nearest)
+    units = parts.select("row", "level", F.explode(_parts(F.col("plain"))).alias("unit"))
+    units = units.groupBy("row", "level", F.sha2("unit", 256).alias("said")).agg(F.sum(F.length("unit")).alias("weight"))
+    placed = units.join(heads, "row").where("scope IS NOT NULL AND message_id IS NOT NULL").checkpoint()
+    originals = placed.where("level = 0").groupBy("scope", "said").agg(F.min(F.struct("message_id", "row")).alias("original"))
+    quoted = placed.where("level > 0").join(originals, ["scope", "said"]).where("original.message_id < message_id")
+    shared = quoted.groupBy("row", "level", "original").agg(F.sum("weight").alias("weight"))
+    most = F.min(F.struct("level", -F.col("weight"), (-F.col("original.message_id")).alias("latest"), F.col("original.row").alias("up"))).alias("best")
+    links = shared.groupBy("row").agg(most)
     tree = heads.join(links, "row", "left").select("row", "message_id", F.col("best.up").alias("parent"), -F.col("best.latest"))
     tree = tree.toDF("row", "message_id", "parent", "reply_to")
 
