@@ -3,12 +3,14 @@
 Messages carry earlier ones as lines led by ``>``, nested once for each reply.
 The lines of a message are parsed into passages of one quote level. Each passage
 is hashed in a normalised form, whole and in parts (paragraphs, pairs of lines and
-lines), so a quotation of any part of a message is joined to the message that said
-it first. The links from reply to original give each message its conversation
-and its depth there, and what a message quotes is left out of its text.
-
-Everything runs as DataFrame functions. Originals are reduced to one for each
-part before the join, so a phrase that many messages hold does not multiply.
+lines), so a quotation of any part of a message leads to the latest message before
+that said it. Where many said the same, such as "Thanks", what they quoted
+themselves tells them apart. The links from reply to original give each message its
+conversation and its depth there, and what a message quotes is left out of its text.
+
+Everything runs as DataFrame functions. Originals are found by one scan in order of
+time for each part, so a phrase that many messages hold does not multiply; the scan
+is cut into chunks of about equal size, however often a phrase occurs.
 """
 
 from __future__ import annotations
@@ -55,6 +57,48 @@ def _parts(plain: Column) -> Column:
     return F.filter(F.concat(F.array(F.array_join(lines, " ")), paragraphs, pairs, lines), lambda part: part != "")
 
 
+def _units(parts: DataFrame) -> DataFrame:
+    """(row, level, said, weight): hashes of all that can be quoted, weighted by length.
+
+    A passage before or after one that is quoted a level deeper is also hashed together with it.
+    That weighs more than all parts of the passage, in which each character counts for
+    five at most."""
+    in_order = Window.partitionBy("row").orderBy("number")
+    whole = F.trim(F.regexp_replace("plain", r"\n+", " "))
+    parts = parts.select("row", "level", "number", "plain", whole.alias("whole"))
+
+    def answered(neighbour) -> Column:
+        deeper = (neighbour("level").over(in_order) == F.col("level") + 1) & (F.col("whole") != "")
+        return F.when(deeper, F.concat("whole", F.lit("\n>"), neighbour("whole").over(in_order)))
+
+    parts = parts.withColumn("answers", F.array_compact(F.array(answered(F.lead), answered(F.lag))))
+    weighted = F.concat(
+        F.transform(_parts(F.col("plain")), lambda part: F.struct(part.alias("unit"), F.length(part).alias("weight"))),
+        F.transform("answers", lambda part: F.struct(part.alias("unit"), (6 * F.length("whole")).alias("weight"))),
+    )
+    units = parts.select("row", "level", F.inline(weighted))
+    return units.groupBy("row", "level", F.sha2("unit", 256).alias("said")).agg(F.sum("weight").alias("weight"))
+
+
+def _latest_originals(placed: DataFrame) -> DataFrame:
+    """(row, level, weight, original) for each quoted unit that an earlier message of the
+    scope said itself; ``original`` is the latest such message, as (message_id, -row)."""
+    order = ["message_id", F.col("level") == 0, -F.col("row")]
+    original = F.when(F.col("level") == 0, F.struct("message_id", (-F.col("row")).alias("row")))
+    chunks = placed.repartitionByRange("scope", "said", *order).select("*", original.alias("original"), F.spark_partition_id().alias("chunk")).checkpoint()
+    before = Window.partitionBy("chunk", "scope", "said").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = chunks.withColumn("original", F.last("original", ignorenulls=True).over(before)).where("level > 0")
+
+    # Only the last unit of a chunk goes on in the next: one row for each chunk.
+    ends = chunks.groupBy("chunk").agg(F.max(F.struct("scope", "said", "original")).alias("end")).select(F.col("chunk").alias("after"), "end.*")
+    by_chunk = Window.partitionBy("scope", "said").orderBy("after")
+    ends = ends.select("scope", "said", "after", F.lead("after").over(by_chunk).alias("until"), F.max("original").over(by_chunk).alias("carried"))
+    same = (F.col("f.scope") == F.col("e.scope")) & (F.col("f.said") == F.col("e.said"))
+    same &= (F.col("chunk") > F.col("after")) & (F.col("until").isNull() | (F.col("chunk") <= F.col("until")))
+    joined = found.alias("f").join(F.broadcast(ends).alias("e"), same, "left")
+    return joined.select("row", "level", "weight", F.coalesce("f.original", "carried").alias("original")).where("original IS NOT NULL")
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """One row per message: scope, message_id, author, thread_id, reply_to, depth, text.
 
@@ -75,13 +119,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     messages = messages.select(F.monotonically_increasing_id().alias("row"), "scope", "message_id", "author", F.coalesce("text", F.lit("")).alias("text")).checkpoint()
     parts = passages(messages).checkpoint()
     heads = messages.select("row", "scope", "message_id")
-    units = parts.select("row", "level", F.explode(_parts(F.col("plain"))).alias("unit"))
-    units = units.groupBy("row", "level", F.sha2("unit", 256).alias("said")).agg(F.sum(F.length("unit")).alias("weight"))
-    placed = units.join(heads, "row").where("scope IS NOT NULL AND message_id IS NOT NULL").checkpoint()
-    originals = placed.where("level = 0").groupBy("scope", "said").agg(F.min(F.struct("message_id", "row")).alias("original"))
-    quoted = placed.where("level > 0").join(originals, ["scope", "said"]).where("original.message_id < message_id")
-    shared = quoted.groupBy("row", "level", "original").agg(F.sum("weight").alias("weight"))
-    most = F.min(F.struct("level", -F.col("weight"), (-F.col("original.message_id")).alias("latest"), F.col("original.row").alias("up"))).alias("best")
+    placed = _units(parts).join(heads, "row").where("scope IS NOT NULL AND message_id IS NOT NULL").checkpoint()
+    shared = _latest_originals(placed).groupBy("row", "level", "original").agg(F.sum("weight").alias("weight"))
+    most = F.min(F.struct("level", -F.col("weight"), (-F.col("original.message_id")).alias("latest"), (-F.col("original.row")).alias("up"))).alias("best")
     links = shared.groupBy("row").agg(most)
     tree = heads.join(links, "row", "left").select("row", "message_id", F.col("best.up").alias("parent"), -F.col("best.latest"))
     tree = tree.toDF("row", "message_id", "parent", "reply_to")
