@@ -4,13 +4,13 @@ Some values give themselves away: an assignment to a word like ``password``, an
 access key with its fixed prefix, a long hexadecimal run. Others are weak: a
 login name, a mixed token or an endpoint is harmless alone, but part of a
 credential where the others stand beside it. Weak candidates are therefore
-interval-joined with the parts around them, and reported only if within
-``scope_chars`` characters a part of each complementary role occurs.
+interval-joined with the parts around them, and reported only if a part of each
+complementary role occurs with at most ``scope_chars`` characters between the two.
 
 Everything runs as DataFrame functions. Texts are scanned once; what travels
 afterwards are positions. For the join, parts are summed up by stretch of text
-(first and last position of each role), so many parts close together do not
-multiply.
+(least start and greatest end of each role), so many parts close together do not
+multiply. A long part belongs to every stretch it touches.
 """
 
 from __future__ import annotations
@@ -86,20 +86,19 @@ def linked_secrets(docs: DataFrame, scope_chars: int = 200) -> DataFrame:
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(in_order))
         .where("valid")
         .select("row", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
-        .withColumn("stretch", F.floor(F.col("start") / scope_chars))
         .withColumn("role", F.element_at(F.array(*[F.lit(ROLES[kind]) for kind in KINDS]), F.col("kind") + 1))
         .checkpoint()
     )
     base = parts.where(F.col("kind") < len(BASE_KINDS))
     weak = parts.where(F.col("kind") >= len(BASE_KINDS))
-    around = parts.groupBy("row", "stretch", "role").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    around = around.withColumnRenamed("role", "other")
-    near = F.least(F.abs(F.col("first") - F.col("start")), F.abs(F.col("last") - F.col("start"))) <= scope_chars
-    same_stretch = F.col("stretch") == F.floor(F.col("start") / scope_chars)
+    first, last = (F.floor(F.col(name) / scope_chars) for name in ("start", "end"))
+    around = parts.select("row", F.col("role").alias("other"), "start", "end", F.explode(F.sequence(first, last)).alias("stretch"))
+    around = around.groupBy("row", "stretch", "other").agg(F.min("start").alias("least_start"), F.max("end").alias("greatest_end"))
+    near = (F.col("least_start") - F.col("end") <= scope_chars) & (F.col("start") - F.col("greatest_end") <= scope_chars)
     linked = (
-        weak.withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
+        weak.withColumn("stretch", F.explode(F.sequence(first - 1, last + 1)))
         .join(around, ["row", "stretch"])
-        .where((F.col("role") != F.col("other")) & (same_stretch | near))
+        .where((F.col("role") != F.col("other")) & near)
         .groupBy("row", "kind", "start", "end")
         .agg(F.count_distinct("other").alias("roles"))
         .where(F.col("roles") >= _complementary(F.col("kind")))
