@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm import decontamination, packing, secrets, simhash, toxicity
@@ -18,6 +18,11 @@ from ballotlens.runtime import shared_root
 from ballotlens.sources.tables import read_table
 
 
+def document_key() -> Column:
+    """Tells documents apart, also those that share a doc_id or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a chain fitted on the labelled ones does not find toxic."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
@@ -26,17 +31,21 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least doc_id of each near-duplicate group. Rows without a
-    doc_id stay; rows that share one count as one document."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least doc_id of each near-duplicate group, once. One without
+    a doc_id is kept only if its group has no other."""
+    marked = docs.withColumn("document", document_key())
+    groups = simhash.near_duplicates(marked.select(F.col("document").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    groups = groups.select(F.col("doc_id").alias("document"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document")).alias("first")
+    kept = marked.select("document", "doc_id").join(groups, "document").groupBy("component_id").agg(first)
+    return marked.join(kept.select("first.document"), "document", "left_semi").dropDuplicates(["document"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which no test item is found."""
-    leaks = decontamination.leaked_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    marked = docs.withColumn("document", document_key())
+    leaks = decontamination.leaked_items(marked.select(F.col("document").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return marked.join(leaks.select(F.col("doc_id").alias("document")).distinct(), "document", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
