@@ -9,8 +9,9 @@ import random
 from pyspark.sql import functions as F
 
 from ballotlens.operators import sequences
+from ballotlens.operators.batches import number_batches
 from ballotlens.operators.graph import bipartite_components
-from ballotlens.operators.ranking import global_rank
+from ballotlens.operators.ranking import global_rank, rank_within
 
 
 def test_only_busy_keys_are_split(spark, monkeypatch):
@@ -51,3 +52,28 @@ def test_components_on_a_long_chain(spark):
     got = {r.source: r.component for r in labels.collect()}
     assert set(got.values()) == {"f000", "zzz"} and got["zzz"] == "zzz"
     assert devices.where(F.col("component") != "f000").count() == 0
+
+
+def test_rank_within_groups_equals_a_window(spark):
+    values = random.Random(4).sample(range(10_000), 900)
+    rows = [("hot" if i % 3 else None if i % 2 else f"g{i}", v) for i, v in enumerate(values)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = rank_within(spark.createDataFrame(rows, "g string, v int").repartition(7), ["g"], [F.desc("v")]).checkpoint()
+        tasks = spark.createDataFrame(rows, "g string, v int").orderBy("g", F.desc("v")).where("g = 'hot'").select(F.spark_partition_id())
+        assert tasks.distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = {}
+    for g, v in sorted(rows, key=lambda row: -row[1]):
+        groups.setdefault(g, []).append(v)
+    assert {tuple(r) for r in ranked.collect()} == {(g, v, i, len(vs)) for g, vs in groups.items() for i, v in enumerate(vs, 1)}
+
+
+def test_no_task_ranks_all_files_of_a_dataset(spark):
+    files = [(f"f{i:05d}", "2024_1t_SP", "B" if i % 4 == 0 else "A") for i in range(2000)] + [("x", "2024_1t_AC", "B")]
+    labels = {r.source: r.batch for r in number_batches(spark.createDataFrame(files, "source string, dataset string, wave string"), 7).collect()}
+    first, second = ([s for s, d, w in files if w == wave and d.endswith("SP")] for wave in "AB")
+    expected = {s: f"2024_1t_SP_A{i // 7 + 1:04d}" for i, s in enumerate(first)}
+    expected |= {s: f"2024_1t_SP_B{-(-len(first) // 7) + i // 7 + 1:04d}" for i, s in enumerate(second)}
+    assert labels == {**expected, "x": "2024_1t_AC_B0001"}
