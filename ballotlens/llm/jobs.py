@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm import (
-    decontamination, embedding_dedup, packing, personal_data, secrets, simhash, substring_dedup, token_counts, toxicity,
+    decontamination, embedding_dedup, fill_middle, packing, personal_data, secrets, sharding, simhash, substring_dedup,
+    token_counts, toxicity, vector_codes,
 )
 from ballotlens.sources.tables import read_table
 
@@ -64,3 +65,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle."""
+    return fill_middle.rearrangement_report(read_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, with its error."""
+    return vector_codes.code_report(read_table(spark, data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in shards that hold the same mixture of sources."""
+    return sharding.shard_report(read_table(spark, data_dir, "documents"))
