@@ -17,8 +17,6 @@ representative for each vector, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +41,46 @@ def share_of_filter(filters: int) -> float:
     return 25 * (filters / 1024) ** 0.2 / filters
 
 
-@lru_cache(maxsize=4)
-def product_code(dimension: int, blocks: int, words: int) -> list[np.ndarray]:
-    """Random unit code words for each block, a random subspace; the same for every task."""
+def caps(dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Angles from 0 to 180 degrees, and the share of all directions within each of them of a given one."""
+    angles = np.pi * np.linspace(0, 1, 1 << 16) ** 2  # closer together where caps are small
+    middles = (angles[1:] + angles[:-1]) / 2
+    logs = (dimension - 2) * np.log(np.sin(middles)) + np.log(np.diff(angles))
+    shares = np.cumsum(np.exp(logs - logs.max()))
+    return angles[1:], shares / shares[-1]
+
+
+def plan_filters(vectors: int, dimension: int, blocks: int, least_cosine: float) -> tuple[int, int, float]:
+    """(codes, words, cap): how many product codes, their code words for each block, and the
+    cosine from which a vector belongs to a filter.
+
+    In few dimensions, vectors differ much in how their weight falls on the blocks, so many
+    small codes with blocks of different weight take the place of one. There, many vectors
+    may lie as close as linked ones; caps are never smaller than that.
+    """
+    angles, shares = caps(dimension)
+    filters = code_words(vectors, blocks) ** blocks
+    share, linked = share_of_filter(filters), float(np.interp(np.arccos(least_cosine), angles, shares))
+    if linked > share:
+        share, filters = linked, min(filters, 50 / linked)
+    codes = 1 if dimension >= 32 else 64
+    words = max(2, round((filters / codes) ** (1 / blocks)))
+    return codes, words, float(np.cos(np.interp(share, shares, angles)))
+
+
+def product_codes(dimension: int, blocks: int, words: int, codes: int = 1) -> list[list[np.ndarray]]:
+    """Random code words for each block, a random subspace; the same for every task. A single
+    code gives its blocks equal weight, several take theirs from random directions."""
     random = np.random.default_rng([dimension, blocks, words])
-    axes = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
-    parts = np.array_split(axes, min(blocks, dimension))
-    code = [random.standard_normal((words, len(part))) for part in parts]
-    return [word / np.linalg.norm(word, axis=1, keepdims=True) @ part / np.sqrt(len(parts)) for word, part in zip(code, parts)]
+    found = []
+    for _ in range(codes):
+        axes = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
+        parts = np.array_split(axes, min(blocks, dimension))
+        code = [random.standard_normal((words, len(part))) for part in parts]
+        weight = np.ones(len(parts)) if codes == 1 else np.array([np.linalg.norm(random.standard_normal(len(part))) for part in parts])
+        weight /= np.linalg.norm(weight)
+        found.append([w * word / np.linalg.norm(word, axis=1, keepdims=True) @ part for w, word, part in zip(weight, code, parts)])
+    return found
 
 
 def exceeded_filters(unit: np.ndarray, code: list[np.ndarray], cap: float) -> list[np.ndarray]:
@@ -69,6 +99,13 @@ def exceeded_filters(unit: np.ndarray, code: list[np.ndarray], cap: float) -> li
     return np.split(number[order], np.searchsorted(row[order], np.arange(1, len(unit))))
 
 
+def filters_of(unit: np.ndarray, codes: list[list[np.ndarray]], cap: float) -> list[np.ndarray]:
+    """The numbers of the filters of each unit vector in all codes, rising."""
+    size = int(np.prod([len(block) for block in codes[0]]))
+    found = [[number + i * size for number in exceeded_filters(unit, code, cap)] for i, code in enumerate(codes)]
+    return [np.concatenate(of) for of in zip(*found)]
+
+
 def _unit(vectors: pa.Array) -> np.ndarray:
     """Vectors of one dimension as unit vectors in double precision."""
     flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
@@ -76,20 +113,21 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _decoder(blocks: int, words: int):
-    cap_share = share_of_filter(words**blocks)
-    at_once = max(1, SCORED_AT_ONCE // words**2)
-
+def _decoder(vectors: int, blocks: int, exact: bool, least_cosine: float):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, tuple[list[list[np.ndarray]], float]] = {}
         for batch in batches:
             sizes = np.array(batch["dimension"])
             for dimension in np.unique(sizes).tolist():
-                code = product_code(dimension, blocks, words)
-                cap = NormalDist().inv_cdf(1 - cap_share) / np.sqrt(dimension)
+                if dimension not in known:
+                    plan = (1, 1, -2.0) if exact else plan_filters(vectors, dimension, blocks, least_cosine)
+                    known[dimension] = product_codes(dimension, blocks, plan[1], plan[0]), plan[2]
+                codes, cap = known[dimension]
+                at_once = max(1, SCORED_AT_ONCE // len(codes[0][0]) ** 2)
                 alike = batch.filter(pa.array(sizes == dimension))
                 for at in range(0, len(alike), at_once):
                     part = alike.slice(at, at_once)
-                    found = exceeded_filters(_unit(part["embedding"]), code, cap)
+                    found = filters_of(_unit(part["embedding"]), codes, cap)
                     column = pa.array([filters.tolist() for filters in found], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, "filters"])
 
@@ -130,7 +168,7 @@ def _linker(least_cosine: float):
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, least_cosine: float = 0.98, blocks: int = 2, words: int | None = None, tile_vectors: int = 1000,
+    embeddings: DataFrame, least_cosine: float = 0.98, blocks: int = 2, exact: bool = False, tile_vectors: int = 1000,
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
@@ -141,9 +179,10 @@ def near_duplicate_vectors(
     hold null or non-finite components, and rows with a null vec_id or label, are
     linked with nothing. A row that repeats counts as another vector.
 
-    There are ``words ** blocks`` filters. By default their number grows with that of
-    the vectors and their caps shrink, so the vectors that one is compared with grow
-    far more slowly than the table.
+    The number of filters grows with that of the vectors and their caps shrink, so the
+    vectors that one is compared with grow far more slowly than the table. A few links may
+    be missed. With ``exact`` one filter holds all vectors of a label: every pair is
+    compared, and none is missed.
     """
     shared_root(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
@@ -153,8 +192,7 @@ def near_duplicate_vectors(
     classes = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = classes.withColumn("dimension", F.size("embedding"))
     schema = classes.withColumn("filters", F.array().cast("array<long>")).schema
-    words = words or code_words(embeddings.count(), blocks)
-    decoded = classes.mapInArrow(_decoder(blocks, words), schema).checkpoint()
+    decoded = classes.mapInArrow(_decoder(embeddings.count(), blocks, exact, least_cosine), schema).checkpoint()
 
     members = decoded.withColumn("filter", F.explode("filters"))
     key = ["label", "dimension", "filter"]

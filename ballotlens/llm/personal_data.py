@@ -82,7 +82,9 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             in_run = start > 0 and text[start - 1] in "0123456789"
             if start >= free["ip"] and not in_run and (match := _IP.match(text, start)):
                 free["ip"] = match.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                # Zeros may lead, also more of them than int() reads.
+                parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+                if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                     spans.append((start, match.end(), "ip"))
             if start >= free["card"] and (match := _CARD.match(text, start)):
                 free["card"] = match.end()

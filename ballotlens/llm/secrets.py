@@ -5,12 +5,12 @@ access key with its fixed prefix, a long hexadecimal run. Others are weak: a
 login name, a mixed token or an endpoint is harmless alone, but part of a
 credential where the others stand beside it. Weak candidates are therefore
 interval-joined with the parts around them, and reported only if a part of each
-complementary role occurs with at most ``scope_chars`` characters between the two.
+complementary role occurs with at most ``scope_chars`` characters between the two. A
+part that covers the same characters says nothing new, so it does not count.
 
 Everything runs as DataFrame functions. Texts are scanned once; what travels
-afterwards are positions. For the join, parts are summed up by stretch of text
-(least start and greatest end of each role), so many parts close together do not
-multiply. A long part belongs to every stretch it touches.
+afterwards are positions. The intervals are joined by one scan in each direction over
+where parts start and end, so many parts close together do not multiply.
 """
 
 from __future__ import annotations
@@ -66,6 +66,26 @@ def _complementary(kind: Column) -> Column:
     return F.when(kind == KINDS.index("endpoint"), 2).otherwise(1)
 
 
+def _with_roles_near(parts: DataFrame, scope_chars: int) -> DataFrame:
+    """(row, kind, start, end, roles): for each part the number of other roles that a part
+    within ``scope_chars`` before or after it has. Parts that overlap it do not count."""
+    edges = F.explode(F.array(F.struct(F.lit(False).alias("opens"), F.col("end").alias("at")), F.struct(F.lit(True).alias("opens"), F.col("start").alias("at"))))
+    edges = parts.select("row", "kind", "start", "end", "role", edges.alias("edge")).select("*", "edge.opens", "edge.at")
+    # Where one part ends and the next starts, the end comes first.
+    onward = Window.partitionBy("row").orderBy("at", "opens").rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy("row").orderBy(F.desc("at"), F.desc("opens")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def near(role: str) -> Column:
+        ended = F.col("at") - F.max(F.when(~F.col("opens") & (F.col("role") == role), F.col("at"))).over(onward)
+        begins = F.min(F.when(F.col("opens") & (F.col("role") == role), F.col("at"))).over(back) - F.col("at")
+        return (F.col("role") != role) & (F.when(F.col("opens"), ended).otherwise(begins) <= scope_chars)
+
+    roles = sorted(set(ROLES.values()))
+    edges = edges.select("row", "kind", "start", "end", *[F.coalesce(near(role), F.lit(False)).alias(role) for role in roles])
+    found = edges.groupBy("row", "kind", "start", "end").agg(*[F.max(role).cast("int").alias(role) for role in roles])
+    return found.select("row", "kind", "start", "end", reduce(Column.__add__, map(F.col, roles)).alias("roles"))
+
+
 def linked_secrets(docs: DataFrame, scope_chars: int = 200) -> DataFrame:
     """(doc_id, digest, spans) for every row of ``docs``: spans of (start, end, kind) in code
     points, by start and then in the order of KINDS. ``digest`` is a hash of the text.
@@ -90,19 +110,7 @@ def linked_secrets(docs: DataFrame, scope_chars: int = 200) -> DataFrame:
         .checkpoint()
     )
     base = parts.where(F.col("kind") < len(BASE_KINDS))
-    weak = parts.where(F.col("kind") >= len(BASE_KINDS))
-    first, last = (F.floor(F.col(name) / scope_chars) for name in ("start", "end"))
-    around = parts.select("row", F.col("role").alias("other"), "start", "end", F.explode(F.sequence(first, last)).alias("stretch"))
-    around = around.groupBy("row", "stretch", "other").agg(F.min("start").alias("least_start"), F.max("end").alias("greatest_end"))
-    near = (F.col("least_start") - F.col("end") <= scope_chars) & (F.col("start") - F.col("greatest_end") <= scope_chars)
-    linked = (
-        weak.withColumn("stretch", F.explode(F.sequence(first - 1, last + 1)))
-        .join(around, ["row", "stretch"])
-        .where((F.col("role") != F.col("other")) & near)
-        .groupBy("row", "kind", "start", "end")
-        .agg(F.count_distinct("other").alias("roles"))
-        .where(F.col("roles") >= _complementary(F.col("kind")))
-    )
+    linked = _with_roles_near(parts, scope_chars).where((F.col("kind") >= len(BASE_KINDS)) & (F.col("roles") >= _complementary(F.col("kind"))))
     spans = reduce(DataFrame.unionByName, [frame.select("row", "kind", "start", "end") for frame in (base, linked)])
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     names = F.array(*map(F.lit, KINDS))
