@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.llm import decontamination, packing, secrets, simhash, toxicity
@@ -18,13 +18,15 @@ from ballotlens.runtime import shared_root
 from ballotlens.sources.tables import read_table
 
 
-def document_key() -> Column:
-    """Tells documents apart, also those that share a doc_id or have none."""
-    return F.xxhash64("doc_id", "text")
+def keyed(docs: DataFrame) -> DataFrame:
+    """(document, doc_id, text, row): the whole row beside a key that also tells documents
+    apart that share a doc_id or have none."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("document"), "doc_id", "text", F.struct("*").alias("row"))
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a chain fitted on the labelled ones does not find toxic."""
+    """Documents that a chain fitted on the labelled ones does not find toxic. Null and
+    empty texts stay."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = toxicity.fit_chain(docs, labels, CATEGORIES)
     return chain.annotate(docs).where("p_toxic < 0.5").select("row.*")
@@ -33,28 +35,29 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the least doc_id of each near-duplicate group, once. One without
     a doc_id is kept only if its group has no other."""
-    marked = docs.withColumn("document", document_key())
+    marked = keyed(docs)
     groups = simhash.near_duplicates(marked.select(F.col("document").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
     groups = groups.select(F.col("doc_id").alias("document"), "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document")).alias("first")
     kept = marked.select("document", "doc_id").join(groups, "document").groupBy("component_id").agg(first)
-    return marked.join(kept.select("first.document"), "document", "left_semi").dropDuplicates(["document"]).select(*docs.columns)
+    return marked.select("document", "row").join(kept.select("first.document"), "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which no test item is found."""
-    marked = docs.withColumn("document", document_key())
+    """Documents in which no test item is found. Null and empty texts hold none."""
+    marked = keyed(docs)
     leaks = decontamination.leaked_items(marked.select(F.col("document").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    return marked.join(leaks.select(F.col("doc_id").alias("document")).distinct(), "document", "left_anti").select(*docs.columns)
+    return marked.select("document", "row").join(leaks.select(F.col("doc_id").alias("document")).distinct(), "document", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with their secrets masked."""
+    """All documents, with their secrets masked. Null and empty texts stay as they are."""
     return secrets.without_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
+    """The pieces of all documents and their places in training sequences. A null or
+    empty text is one piece that holds the separator only."""
     return packing.pack(docs)
 
 
