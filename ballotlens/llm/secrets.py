@@ -135,9 +135,10 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
     cleaned = F.aggregate("s.spans", start, cut, lambda done: F.concat(done["text"], F.col("d.text").substr(done["end"] + 1, F.length("d.text"))))
     changed = F.col("s.spans").isNotNull()
-    joined = docs.alias("d").join(found, same, "left").withColumn("cleaned_text", F.when(changed, cleaned).otherwise(F.col("d.text")))
-    new = {"text": F.col("cleaned_text"), "n_chars": F.when(changed, F.length("cleaned_text")).otherwise(F.col("d.n_chars"))} if "n_chars" in docs.columns else {"text": F.col("cleaned_text")}
-    return joined.select(*[new.get(name, F.col(f"d.`{name}`")).cast(docs.schema[name].dataType).alias(name) for name in docs.columns])
+    joined = docs.alias("d").join(found, same, "left").select(
+        F.struct("d.*").alias("d"), changed.alias("changed"), F.when(changed, cleaned).otherwise(F.col("d.text")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text")).otherwise(F.col("d")["n_chars"]) if "n_chars" in docs.columns else None}
+    return joined.select(*[new.get(name, F.col("d")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
