@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions.scalars import parse_device_id
+from ballotlens.operators.sequences import MAX_BROADCAST_ROWS
+from ballotlens.runtime import shared_root
 from ballotlens.sources.event_log import LOG_CHARSET, RAW_FIELDS, fields_from_line, split_log_text
 from ballotlens.sources.registry import REGISTRY_SCHEMA
 
@@ -20,6 +22,35 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("file_id"), "path", "content")
 
 
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, line_no, six raw fields) for the lines of the ``.dat`` files below ``folder``,
+    like :func:`log_file_lines` but for files of any size.
+
+    Spark splits large files and reads the parts in many tasks. Lines are first counted
+    for each part; a line's number is its place in its part after the lines of the parts before.
+    """
+    # The metadata column holds the path as a URL.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.dat").text(folder)
+    lines = text.select(
+        path.alias("path"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"), "value")
+    shared_root(spark)
+    parts = lines.groupBy("path", "part").agg(F.count("*").alias("n"), F.min("at").alias("first")).checkpoint()
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    # Equal only if both readings split the files alike and dealt the parts to the same tasks.
+    task = F.shiftright("first", 33).alias("task")
+    parts = parts.select("path", "part", task, "first", F.coalesce(before, F.lit(0)).alias("before"))
+    if parts.count() <= MAX_BROADCAST_ROWS:
+        parts = F.broadcast(parts)
+    placed = lines.withColumn("task", F.shiftright("at", 33)).join(parts, ["path", "part", "task"], "left")
+    changed = F.raise_error(F.lit("the files were split in another way when read again; set spark.sql.files.minPartitionNum"))
+    number = F.when(F.col("first").isNull(), changed.cast("long")).otherwise(F.col("before") + F.col("at") - F.col("first") + 1)
+    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), LOG_CHARSET), r"\r\z", "")
+    placed = placed.select("path", number.alias("line_no"), line.alias("line")).where(F.col("line").rlike(NOT_BLANK))
+    return placed.select("path", "line_no", *fields_from_line(F.col("line")))
+
+
 def log_file_lines(files: DataFrame) -> DataFrame:
     """(file_id, line_no, path, six raw fields) for the lines of the ``.dat`` files.
     Lines of spaces and tabs only are left out but keep their number."""
