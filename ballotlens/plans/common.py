@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ballotlens.operators.batches import number_batches
 from ballotlens.operators.votes import unique_lines
 from ballotlens.runtime import shared_root
+from ballotlens.sinks.writers import write_csv_batches
 from ballotlens.sources.event_log import parse_event_log
 from ballotlens.sources.tables import log_lines
 
@@ -22,6 +25,13 @@ def kept_result(result: DataFrame) -> DataFrame:
     return result.checkpoint()
 
 
+def write_session_files(sessions: DataFrame, path: str, batch_size: int = 101) -> None:
+    """Write sessions as CSV with a header, one file set per batch of ``batch_size`` logs."""
+    logs = sessions.select("source").distinct().withColumn("dataset", F.lit("sessions")).withColumn("wave", F.lit("A"))
+    labels = number_batches(logs, batch_size=batch_size).select("source", "batch")
+    write_csv_batches(sessions.join(labels, "source"), path)
+
+
 def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log lines with time and machine code parsed."""
     prepare_session(spark)

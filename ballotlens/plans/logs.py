@@ -21,7 +21,9 @@ from ballotlens.operators import votes
 from ballotlens.operators.sequences import (
     DEFAULT_CHUNK_ROWS, Carry, line_chunks, max_line, scan_sequence, time_chunks,
 )
-from ballotlens.plans.common import SIZING_FRACTION, kept_result, prepare_session, typed_log, typed_log_sample, unique_typed_log
+from ballotlens.plans.common import (
+    SIZING_FRACTION, kept_result, prepare_session, typed_log, typed_log_sample, unique_typed_log, write_session_files,
+)
 from ballotlens.plans.oracle_sql import (
     CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, SESSIONS_CTE, STATE_OF_SOURCE, with_ctes,
 )
@@ -339,12 +341,7 @@ def vote_sessions(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_
     if discarded_path:
         overwrite_parquet(empty_sources(spark, data_dir), discarded_path)
     if csv_path:
-        from ballotlens.operators.batches import number_batches
-        from ballotlens.sinks.writers import write_csv_batches
-
-        files = result.select("source").distinct().withColumn("dataset", F.lit("sessions")).withColumn("wave", F.lit("A"))
-        labels = number_batches(files, batch_size=batch_size)
-        write_csv_batches(result.join(labels.select("source", "batch"), "source"), csv_path)
+        write_session_files(result, csv_path, batch_size=batch_size)
     return result
 
 

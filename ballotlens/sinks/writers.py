@@ -23,14 +23,14 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     """Replace the whole dataset at ``path`` and return the number of rows
     written, counted during the write (no second pass over the data).
 
-    With ``partition_by`` the rows are first hash-partitioned by those
-    columns, so each output partition folder gets a few large files instead
-    of one small file per task.
+    With ``partition_by`` the rows of a partition folder come together first, so most small
+    folders get one file. Large ones are measured at run time and split over
+    several tasks of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
     """
     obs = Observation("rows_written")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        counted = counted.repartition(*partition_by)
+        counted = counted.hint("rebalance", *partition_by)
     w = counted.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -42,5 +42,5 @@ def write_csv_batches(df: DataFrame, path: str, batch_col: str = "batch") -> Non
     """Write rows as CSV with a header, one folder per batch label
     (``<path>/batch=<label>/``). Times are written as text and durations as
     signed seconds, never as intervals."""
-    (df.repartition(batch_col).write.mode("overwrite").option("header", "true")
+    (df.hint("rebalance", batch_col).write.mode("overwrite").option("header", "true")
        .partitionBy(batch_col).csv(path))

@@ -3,8 +3,9 @@
 Each run takes the files that landed since the last one. Every file is accounted for:
 loaded, unreadable, or repeated because a file of the same name landed before. Log lines,
 registry rows, damaged members and the account are written to a folder for each
-micro-batch, the account last. Readers see only batches with an account, so the tables
-and the account always agree, also after a stop between two writes.
+batch of files, the account last. Readers see only batches with an account, so the tables
+and the account always agree, also after a stop between two writes. The account is the
+only progress there is: what it lacks is loaded next.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions.scalars import parse_device_id, parse_timestamp
+from ballotlens.operators.ranking import global_rank
 from ballotlens.plans.archives import registry_rows_of
+from ballotlens.plans.common import prepare_session
 from ballotlens.plans.registry import ALL_REGISTRY_COLUMNS
 from ballotlens.sources.registry import REGISTRY_SCHEMA
 from ballotlens.sources.storage import landed_files
 from ballotlens.sources.zip_folder import BLOCK_BYTES, expand_zip_files, lines_of_blocks
 from ballotlens.streaming.workspace import committed_batches, read_batches, write_batch
 
-#: Files of one micro-batch; tables with a row for each of them go to every task.
+#: Files of one batch; tables with a row for each of them go to every task.
 FILES_PER_BATCH = 1000
 
 ACCOUNT = "path string, name string, landed_ts timestamp, status string, log_files long, log_lines long, registry_rows long, bad_members long"
@@ -30,27 +33,18 @@ QUARANTINE = "archive string, member string, reason string"
 REGISTRY = "archive string, member string, row_no long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REGISTRY_SCHEMA)
 
 
-def name_below(folder: str) -> Column:
-    """A file's name without the delivery it came with: the part of its path after the first
-    folder below ``folder``."""
-    root = folder.rstrip("/").rsplit("/", 1)[-1]
-    return F.regexp_extract("path", rf"^.*?/\Q{root}\E/[^/]+/(.*)$", 1)
-
-
 def load_zip_folder(spark: SparkSession, folder: str, root: str, keep_white_space: bool = True,
                     files_per_batch: int = FILES_PER_BATCH, block_bytes: int = BLOCK_BYTES) -> None:
     """Load the ZIP files that landed below ``folder`` since the last run into tables below ``root``.
 
     Each delivery has a folder of its own (``folder/<delivery>/<name>``). A file whose name
-    landed before, in order of time and path, is repeated and not opened. Without
+    landed before, in order of time and delivery, is repeated and not opened. Without
     ``keep_white_space``, lines of spaces and tabs are left out like empty ones.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ids = [i for i in committed_batches(spark, f"{root}/account") if i != batch_id]
-        known = read_batches(spark, f"{root}/account", ACCOUNT, ids).select("name").distinct()
-        order = F.row_number().over(Window.partitionBy("name").orderBy("landed_ts", "path"))
-        files = batch.withColumn("name", name_below(folder)).withColumn("place", order)
+        known = account_of_files(spark, root).select("name").distinct()
+        files = batch.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("landed_ts", "path")))
         files = files.join(known.withColumn("known", F.lit(True)), "name", "left")
         files = files.select("path", "name", "landed_ts", (F.col("known").isNotNull() | (F.col("place") > 1)).alias("repeated"))
         files = files.persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,10 +85,13 @@ def load_zip_folder(spark: SparkSession, folder: str, root: str, keep_white_spac
             records.unpersist()
             files.unpersist()
 
-    # Files are told apart by their path, however old they are when they land.
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    (landed_files(reader, folder, "*.zip").writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True).foreachBatch(handle).start().awaitTermination())
+    prepare_session(spark)
+    landed = landed_files(spark, folder, ".zip").withColumn("name", F.regexp_extract("name", r"^[^/]+/(.+)$", 1))
+    new = landed.join(account_of_files(spark, root).select("path"), "path", "left_anti")
+    new = global_rank(new, [F.col("landed_ts"), F.col("path")], name="number")
+    first = max(committed_batches(spark, f"{root}/account"), default=-1) + 1
+    for i in range(-(-new.count() // files_per_batch)):
+        handle(new.where(F.ceil(F.col("number") / files_per_batch) == i + 1), first + i)
 
 
 def _loaded(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:

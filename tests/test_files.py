@@ -7,8 +7,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ballotlens.functions.markers import HEADERS
+from ballotlens.operators import votes
 from ballotlens.plans import files as jobs
+from ballotlens.sources.event_log import parse_event_log
 from ballotlens.sources.files import log_file_lines, read_folder, registry_file_rows
 from ballotlens.sources.registry import REGISTRY_SCHEMA
 from tests.helpers import rows_of
@@ -55,15 +59,58 @@ def test_landed_registry_files(spark, sf001):
     assert got.columns[3:] == REGISTRY_SCHEMA.fieldNames()
 
 
-def test_a_folder_gives_the_reports_of_the_table(spark, sf001, tmp_path):
+@pytest.fixture(scope="module")
+def landed(sf001, tmp_path_factory):
+    """The files of both tables in folders, in the order of their ids."""
+    folder = tmp_path_factory.mktemp("landed")
     for name in ("log_files", "registry_files"):
         for row in pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist():
-            path = tmp_path / name / str(row["file_id"]) / row["path"]
+            path = folder / name / f"{row['file_id']:08d}" / row["path"]
             path.parent.mkdir(parents=True)
             path.write_bytes(row["content"])
-    report = jobs.fast_votes_of_files(read_folder(spark, str(tmp_path / "log_files")), output_path=str(tmp_path / "report"))
-    expected = rows_of(jobs.fast_votes_from_log_folder(spark, sf001))
+    return str(folder)
+
+
+def test_a_folder_gives_the_reports_of_the_table(spark, sf001, landed, tmp_path):
+    typed = parse_event_log(jobs.raw_log_file_lines(spark, sf001).withColumnRenamed("file_id", "source"))
+    expected = rows_of(votes.fast_vote_counts(votes.vote_pairs(typed)))
+    report = jobs.fast_votes_of_folder(spark, f"{landed}/log_files", output_path=str(tmp_path / "report"))
     assert rows_of(report) == expected == rows_of(spark.read.parquet(str(tmp_path / "report"))) and expected
-    registry = jobs.zone_registry_of_files(read_folder(spark, str(tmp_path / "registry_files")), output_path=str(tmp_path / "zones"))
+    registry = jobs.zone_registry_of_files(read_folder(spark, f"{landed}/registry_files"), output_path=str(tmp_path / "zones"))
     written = spark.read.parquet(str(tmp_path / "zones")).select(registry.columns)
-    assert rows_of(registry) == rows_of(jobs.zone_registry_from_csv_folder(spark, sf001)) == rows_of(written)
+    rows = jobs.registry_csv_files(spark, sf001).select(registry.columns).collect()
+    assert {tuple(r) for r in registry.collect()} == {tuple(r) for r in rows} == {tuple(r) for r in written.collect()}
+    assert registry.count() == len(set(rows)) == written.count()
+
+
+def plain_sessions(path, content):
+    """Sessions of one log, line by line."""
+    fields = {"Turno da UE:": 0, "Identificação do Modelo de Urna:": 1, "Município:": 2, "Zona Eleitoral:": 3, "Local de Votação:": 4, "Seção Eleitoral:": 5}
+    headers, start, found = [None] * 6, None, []
+    for number, line in enumerate(content.decode("latin-1").split("\n"), 1):
+        parts = line.removesuffix("\r").split("\t")
+        message = parts[4] if len(parts) > 4 else ""
+        for prefix, place in fields.items():
+            if message.startswith(prefix):
+                headers = [*headers[:place], message.split(":")[1].strip(), *headers[place + 1 :]]
+        if message == "Aguardando digitação do título":
+            start = number
+        elif message == "O voto do eleitor foi computado":
+            found.append((path, number, start, *headers))
+    return found
+
+
+def test_sessions_of_a_folder_against_plain_reading(spark, sf001, landed, tmp_path):
+    sessions = jobs.vote_sessions_of_folder(
+        spark, f"{landed}/log_files", csv_path=str(tmp_path / "csv"), batch_size=4, discarded_path=str(tmp_path / "none"), chunk_rows=300)
+    name = F.substring_index("source", "/log_files/", -1)
+    got = sessions.select(name, "end_line_no", "start_line_no", *HEADERS).collect()
+    logs = [(f"{r['file_id']:08d}/{r['path']}", r["content"]) for r in pq.read_table(os.path.join(sf001, "log_files.parquet")).to_pylist() if r["path"].endswith(".dat")]
+    expected = [row for log in logs for row in plain_sessions(*log)]
+    assert {tuple(r) for r in got} == set(expected) and len(got) == len(expected) > 100
+    voting = {row[0] for row in expected}
+    discarded = spark.read.parquet(str(tmp_path / "none")).select("name").collect()
+    assert {r[0] for r in discarded} == {path for path, _ in logs} - voting
+    written = spark.read.option("header", "true").csv(str(tmp_path / "csv"))
+    assert written.count() == len(expected)
+    assert written.select("batch").distinct().count() == -(-len(voting) // 4)

@@ -80,13 +80,17 @@ def batch_dir(tmp_path_factory):
 @pytest.mark.parametrize("block_bytes", [50, zip_folder.BLOCK_BYTES])
 def test_a_folder_of_deliveries_gives_the_tables_of_the_archives(spark, batch_dir, tmp_path, block_bytes):
     root = str(tmp_path / "load")
-    zip_load.load_zip_folder(spark, land(tmp_path, ARCHIVES), root, block_bytes=block_bytes)
+    folder = land(tmp_path, ARCHIVES)
+    (tmp_path / "zips" / "0099").mkdir()
+    (tmp_path / "zips" / "0099" / "empty.zip").touch()
+    zip_load.load_zip_folder(spark, folder, root, block_bytes=block_bytes)
     account, lines, registry, damaged = state_of(spark, root)
     assert lines == rows_of(A.archive_log_lines(spark, batch_dir).select("archive", "source", "wave", "line_no", "event_ts", "level", "device_id", "app", "message", "check_code"))
     assert registry == rows_of(A.registry_csv_rows(spark, batch_dir)) and registry
+    damaged.remove(("empty.zip", None, "unreadable_archive"))
     assert damaged == rows_of(A.archive_quarantine(spark, batch_dir)) and damaged
     status = {row[0].split("/zips/")[1][:4]: row[3] for row in account}
-    assert status["0001"] == "loaded" and status["0005"] == "unreadable" and status["0006"] == "repeated" and len(status) == len(ARCHIVES)
+    assert status["0001"] == "loaded" and status["0005"] == "unreadable" and status["0006"] == "repeated" and len(status) == len(ARCHIVES) + 1
     assert sum(row[5] for row in account) == len(lines) and sum(row[6] for row in account) == len(registry)
 
 

@@ -43,3 +43,15 @@ def test_session_job_outputs(spark, sf001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "empty")).count() == logs.empty_sources(spark, sf001).count()
     reg = registry.zone_registry(spark, sf001)
     assert registry.publish_zone_registry(reg, str(tmp_path / "zones")) == reg.count()
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 10 = 0 THEN concat('S', id % 7) ELSE 'HOT' END AS uf", "uuid() AS code")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        assert overwrite_parquet(rows, str(tmp_path / "out"), partition_by=["uf"]) == 60_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "out").glob("uf=*")}
+    # A small one may share its hash bucket with the large one.
+    assert files.pop("uf=HOT") > 3 and sorted(files.values())[:5] == [1] * 5 and len(files) == 7
