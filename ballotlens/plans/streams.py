@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ballotlens.plans.common import prepare_session
 from ballotlens.sinks.versioned import commit_version, read_current
 from ballotlens.sources.tables import table_glob
-from ballotlens.streaming import archive_ingest, log_streams
+from ballotlens.streaming import archive_ingest, file_state, log_streams
 from ballotlens.streaming.workspace import job_root
 
 
@@ -49,7 +49,14 @@ def sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     root = job_root(spark, "vote_counts", data_dir)
-    return log_streams.stream_vote_counts(spark, table_glob(data_dir, "log_lines"), root)
+    return file_state.stream_vote_counts(spark, table_glob(data_dir, "log_lines"), root)
+
+
+def streaming_vote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote sessions per file, kept current as log lines arrive."""
+    prepare_session(spark)
+    root = job_root(spark, "vote_session_stream", data_dir)
+    return file_state.stream_vote_sessions(spark, table_glob(data_dir, "log_lines"), root)
 
 
 def streaming_fast_vote_report(spark: SparkSession, data_dir: str) -> DataFrame:

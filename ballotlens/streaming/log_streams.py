@@ -16,6 +16,7 @@ from ballotlens.functions.scalars import device_key, state_from_source
 from ballotlens.operators import votes
 from ballotlens.sinks.versioned import commit_version, read_current
 from ballotlens.sources.event_log import parse_event_log
+from ballotlens.streaming.file_state import read_lines
 from ballotlens.streaming.workspace import committed_batches, read_batches, write_batch
 
 KEPT_SCHEMA = T.StructType([
@@ -37,35 +38,6 @@ VOTES_SCHEMA = "source string, line_no long, event_ts timestamp, region string"
 NO_STATE = "-"
 
 
-def _lines_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None) -> DataFrame:
-    schema = spark.read.parquet(source_glob).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_glob)
-
-
-def stream_vote_counts(spark: SparkSession, source_glob: str, root: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running counted votes per machine. Counted-vote lines are
-    de-duplicated by (source, line_no) in streaming state, so a line arriving
-    again is never counted twice, and the state is restored from the
-    checkpoint on restart. Each batch replaces the published counts."""
-    table = f"{root}/counts"
-    ends = parse_event_log(_lines_stream(spark, source_glob, max_files_per_trigger)).where(
-        (F.col("message") == END_MARKER) & F.col("device_id").isNotNull())
-    counts = ends.select("source", "line_no", "device_id").dropDuplicates(["source", "line_no"]) \
-        .groupBy("device_id").agg(F.count(F.lit(1)).alias("votes"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        commit_version(batch, table)
-
-    (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True).foreachBatch(publish).start().awaitTermination())
-    current = read_current(spark, table)
-    return current if current is not None else spark.createDataFrame([], "device_id int, votes bigint")
-
-
 def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, limit_sec: int = 5,
                             min_count: int = 10, cutoff: str = votes.DEFAULT_CUTOFF,
                             max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,7 +50,7 @@ def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, li
     recomputed ones.
     """
     kept_table, report_table = f"{root}/kept", f"{root}/report"
-    stream = _lines_stream(spark, source_glob, max_files_per_trigger)
+    stream = read_lines(spark, source_glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64(device_key("device_id")), F.lit(MACHINE_BUCKETS)).cast("int")
@@ -143,7 +115,7 @@ def stream_windowed_votes(spark: SparkSession, source_glob: str, root: str, wind
             fresh = current.where(~F.col("region").isin(regions)).unionByName(fresh)
         commit_version(fresh, counts_table)
 
-    (_lines_stream(spark, source_glob, max_files_per_trigger).writeStream
+    (read_lines(spark, source_glob, max_files_per_trigger).writeStream
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
         .foreachBatch(handle).start().awaitTermination())
     current = read_current(spark, counts_table)

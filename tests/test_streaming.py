@@ -6,13 +6,16 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ballotlens.plans import logs
 from ballotlens.plans.common import unique_typed_log
-from ballotlens.streaming import log_streams
-from tests.helpers import rows_of
+from ballotlens.streaming import file_state, log_streams
+from ballotlens.streaming.workspace import committed_batches
+from tests.helpers import LOG_COLUMNS, LOG_SCHEMA, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -31,17 +34,46 @@ def landing(tmp_path_factory, sf001):
 
 
 def test_vote_counts_stream(spark, sf001, landing, tmp_path):
-    got = log_streams.stream_vote_counts(spark, landing, str(tmp_path / "vc"), max_files_per_trigger=2)
+    got = file_state.stream_vote_counts(spark, landing, str(tmp_path / "vc"), max_files_per_trigger=2)
     typed = unique_typed_log(spark, sf001)
-    from pyspark.sql import functions as F
     expected = typed.where((F.col("message") == "O voto do eleitor foi computado") & F.col("device_id").isNotNull()) \
         .groupBy("device_id").count()
     assert rows_of(got) == rows_of(expected)
     # A rerun with nothing new changes nothing.
-    again = log_streams.stream_vote_counts(spark, landing, str(tmp_path / "vc"), max_files_per_trigger=2)
+    again = file_state.stream_vote_counts(spark, landing, str(tmp_path / "vc"), max_files_per_trigger=2)
     assert rows_of(again) == rows_of(expected)
 
 
+def counts_by_batch(spark, root):
+    return [spark.read.parquet(f"{root}/changes/batch_id={i}").count() for i in committed_batches(spark, f"{root}/changes")]
+
+
+@pytest.mark.parametrize("stretch_lines", [70, 10_000])
+def test_vote_sessions_stream(spark, sf001, landing, tmp_path, stretch_lines):
+    root = str(tmp_path / "vs")
+    expected = logs.sessions(spark, sf001)
+    got = file_state.stream_vote_sessions(spark, landing, root, max_files_per_trigger=2, stretch_lines=stretch_lines)
+    assert got.columns == expected.columns and rows_of(got) == rows_of(expected)
+    before = counts_by_batch(spark, root)
+    again = file_state.stream_vote_sessions(spark, landing, root, stretch_lines=stretch_lines)
+    assert rows_of(again) == rows_of(expected)
+    # The last batch holds only lines that came before: nothing is written for them.
+    assert len(before) == 4 and before[-1] < before[0] and counts_by_batch(spark, root) == before
+
+
+def test_batches_write_what_changed_only(spark, tmp_path):
+    """A made-up log of one machine: each delivery brings one more vote."""
+    rows = [("f", 3 * i + j, "27/10/2024 08:00:00", "INFO", "7", "VOTA", m, None) for i in range(20)
+            for j, m in enumerate(("Zona Eleitoral: 1", "Aguardando digitação do título", "O voto do eleitor foi computado"), 1)]
+    (tmp_path / "in").mkdir()
+    for i in range(20):
+        pq.write_table(pa.Table.from_pylist([dict(zip(LOG_COLUMNS, row)) for row in rows[3 * i : 3 * i + 3]], LOG_SCHEMA), tmp_path / "in" / f"{i:02d}.parquet")
+    root = str(tmp_path / "out")
+    got = file_state.stream_vote_sessions(spark, str(tmp_path / "in"), root, max_files_per_trigger=1)
+    # The new vote, and what the stretch hands on.
+    assert got.count() == 20 and max(counts_by_batch(spark, root)) == 2
+
+
 def test_fast_vote_report_stream(spark, sf001, landing, tmp_path):
     got = log_streams.stream_fast_vote_report(spark, landing, str(tmp_path / "fv"), max_files_per_trigger=3)
     assert rows_of(got) == rows_of(logs.fast_vote_report(spark, sf001))
