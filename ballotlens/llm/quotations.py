@@ -31,61 +31,66 @@ def _normalised(text: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """(row, level, number, text, plain): runs of lines with the same quote level, in order.
-    Announcements and blank lines are left out. ``plain`` is the text in normalised form,
-    with an empty line between paragraphs."""
-    lines = messages.select("row", F.posexplode(F.split("text", r"\r?\n")).alias("line", "text"))
+    """(row, scope, message_id, level, number, text, units): runs of lines with the same quote
+    level, in order. Announcements and blank lines are left out. ``text`` is kept at level 0
+    only. ``units`` are hashes of all in a passage that can be quoted, with weights. Each message
+    also has a row of level -1, with its ``author``.
+
+    Texts are shuffled once; all that follows works with the hashes.
+    """
+    lines = F.concat(F.array(F.lit(None).cast("string")), F.split("text", r"\r?\n"))
+    lines = messages.select("row", "scope", "message_id", "author", F.posexplode(lines).alias("line", "text"))
     marks = F.regexp_extract("text", MARKS, 0)
+    head = F.col("text").isNull()
     lines = lines.select(
-        "row", "line", F.length(F.replace(marks, F.lit(" "), F.lit(""))).alias("level"), F.regexp_replace("text", MARKS, "").alias("text")
-    ).where(~F.col("text").rlike(ANNOUNCEMENT) & F.col("text").rlike(r"\S"))
+        "row", "scope", "message_id", F.when(head, F.col("author")).alias("author"), "line",
+        F.when(head, -1).otherwise(F.length(F.replace(marks, F.lit(" "), F.lit("")))).alias("level"), F.regexp_replace("text", MARKS, "").alias("text"),
+    ).where(F.col("text").isNull() | (~F.col("text").rlike(ANNOUNCEMENT) & F.col("text").rlike(r"\S")))
     in_order = Window.partitionBy("row").orderBy("line")
     starts = F.coalesce(F.col("level") != F.lag("level").over(in_order), F.lit(True))
     gap = F.when(F.col("line") - F.lag("line").over(in_order) > 1, "\n").otherwise("")
-    lines = lines.withColumn("plain", F.concat(gap, _normalised(F.col("text"))))
-    lines = lines.withColumn("starts", starts.cast("int")).withColumn("number", F.sum("starts").over(in_order))
-    runs = lines.groupBy("row", "level", "number").agg(F.array_sort(F.collect_list(F.struct("line", "text", "plain"))).alias("lines"))
-    return runs.select("row", "level", "number", F.array_join("lines.text", "\n").alias("text"), F.array_join("lines.plain", "\n").alias("plain"))
+    lines = lines.withColumn("gap", gap).withColumn("starts", starts.cast("int")).withColumn("number", F.sum("starts").over(in_order))
+    of_message = [F.first(name).alias(name) for name in ("scope", "message_id", "author")]
+    runs = lines.groupBy("row", "level", "number").agg(*of_message, F.array_sort(F.collect_list(F.struct("line", "gap", "text"))).alias("lines"))
+    plain = F.array_join(F.transform("lines", lambda line: F.concat(line["gap"], _normalised(line["text"]))), "\n")
+    runs = runs.withColumn("plain", plain).withColumn("whole", F.trim(F.regexp_replace("plain", r"\n+", " ")))
+
+    # A passage before or after one that is quoted a level deeper is also hashed together with it.
+    # That weighs more than all parts of the passage, in which each character counts for five at most.
+    in_order = Window.partitionBy("row").orderBy("number")
+
+    def answered(neighbour) -> Column:
+        deeper = (neighbour("level").over(in_order) == F.col("level") + 1) & (F.col("whole") != "")
+        return F.when(deeper, F.struct(F.concat("whole", F.lit("\n>"), neighbour("whole").over(in_order)).alias("unit"), (6 * F.length("whole")).alias("weight")))
+
+    runs = runs.withColumn("answers", F.array_compact(F.array(answered(F.lead), answered(F.lag))))
+    units = F.transform(F.concat(_parts(F.col("plain")), "answers"), lambda part: F.struct(F.unhex(F.md5(part["unit"])).alias("said"), part["weight"].alias("weight")))
+    own = F.when(F.col("level") == 0, F.array_join("lines.text", "\n")).alias("text")
+    return runs.select("row", "scope", "message_id", "author", "level", "number", own, F.when(F.col("level") >= 0, units).alias("units"))
 
 
 def _parts(plain: Column) -> Column:
-    """A passage as a whole, its paragraphs, pairs of lines that follow each other, and
-    lines. Parts without letters or digits are left out."""
+    """(unit, weight) for a passage as a whole, its paragraphs, pairs of lines that follow each
+    other, and lines. Parts without letters or digits are left out. What is all of these at
+    once is given once, with the weight of all."""
     lines = F.filter(F.split(plain, "\n"), lambda line: line != "")
     pairs = F.zip_with(F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))), F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat(a, F.lit(" "), b))
     paragraphs = F.transform(F.split(plain, "\n\n+"), lambda part: F.trim(F.replace(part, F.lit("\n"), F.lit(" "))))
-    return F.filter(F.concat(F.array(F.array_join(lines, " ")), paragraphs, pairs, lines), lambda part: part != "")
-
+    paragraphs = F.filter(paragraphs, lambda part: part != "")
+    none = F.array().cast("array<string>")
+    alone = 1 + (F.size(lines) == 1).cast("int") + (F.size(paragraphs) == 1).cast("int")
+    smaller = F.concat(F.when(F.size(paragraphs) > 1, paragraphs).otherwise(none), pairs, F.when(F.size(lines) > 1, lines).otherwise(none))
+    whole = F.array_join(lines, " ")
+    weighted = F.transform(smaller, lambda part: F.struct(part.alias("unit"), F.length(part).alias("weight")))
+    return F.when(F.size(lines) > 0, F.concat(F.array(F.struct(whole.alias("unit"), (F.length(whole) * alone).alias("weight"))), weighted)).otherwise(F.array().cast("array<struct<unit:string,weight:int>>"))
 
-def _units(parts: DataFrame) -> DataFrame:
-    """(row, level, said, weight): hashes of all that can be quoted, weighted by length.
 
-    A passage before or after one that is quoted a level deeper is also hashed together with it.
-    That weighs more than all parts of the passage, in which each character counts for
-    five at most."""
-    in_order = Window.partitionBy("row").orderBy("number")
-    whole = F.trim(F.regexp_replace("plain", r"\n+", " "))
-    parts = parts.select("row", "level", "number", "plain", whole.alias("whole"))
-
-    def answered(neighbour) -> Column:
-        deeper = (neighbour("level").over(in_order) == F.col("level") + 1) & (F.col("whole") != "")
-        return F.when(deeper, F.concat("whole", F.lit("\n>"), neighbour("whole").over(in_order)))
-
-    parts = parts.withColumn("answers", F.array_compact(F.array(answered(F.lead), answered(F.lag))))
-    weighted = F.concat(
-        F.transform(_parts(F.col("plain")), lambda part: F.struct(part.alias("unit"), F.length(part).alias("weight"))),
-        F.transform("answers", lambda part: F.struct(part.alias("unit"), (6 * F.length("whole")).alias("weight"))),
-    )
-    units = parts.select("row", "level", F.inline(weighted))
-    return units.groupBy("row", "level", F.sha2("unit", 256).alias("said")).agg(F.sum("weight").alias("weight"))
-
-
-def _latest_originals(placed: DataFrame) -> DataFrame:
+def _latest_originals(units: DataFrame) -> DataFrame:
     """(row, level, weight, original) for each quoted unit that an earlier message of the
     scope said itself; ``original`` is the latest such message, as (message_id, -row)."""
     order = ["message_id", F.col("level") == 0, -F.col("row")]
-    original = F.when(F.col("level") == 0, F.struct("message_id", (-F.col("row")).alias("row")))
-    chunks = placed.repartitionByRange("scope", "said", *order).select("*", original.alias("original"), F.spark_partition_id().alias("chunk")).checkpoint()
+    chunks = units.repartitionByRange("scope", "said", *order).select("*", F.spark_partition_id().alias("chunk")).checkpoint()
+    chunks = chunks.withColumn("original", F.when(F.col("level") == 0, F.struct("message_id", (-F.col("row")).alias("row"))))
     before = Window.partitionBy("chunk", "scope", "said").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = chunks.withColumn("original", F.last("original", ignorenulls=True).over(before)).where("level > 0")
 
@@ -99,6 +104,27 @@ def _latest_originals(placed: DataFrame) -> DataFrame:
     return joined.select("row", "level", "weight", F.coalesce("f.original", "carried").alias("original")).where("original IS NOT NULL")
 
 
+def _links(parts: DataFrame) -> DataFrame:
+    """(row, best): the original that a message quotes most at the lowest level where any is
+    found, the latest of several. Deeper levels are searched for the other messages only."""
+    known = parts.where("scope IS NOT NULL AND message_id IS NOT NULL")
+
+    def units(of: DataFrame) -> DataFrame:
+        return of.select("row", "scope", "message_id", "level", F.inline("units"))
+
+    def best(found: DataFrame) -> DataFrame:
+        shared = found.groupBy("row", "level", "original").agg(F.sum("weight").alias("weight"))
+        most = F.min(F.struct("level", -F.col("weight"), (-F.col("original.message_id")).alias("latest"), (-F.col("original.row")).alias("up")))
+        return shared.groupBy("row").agg(most.alias("best")).checkpoint()
+
+    links = best(_latest_originals(units(known.where("level IN (0, 1)"))))
+    deeper = units(known.where("level > 1").join(links, "row", "left_anti")).checkpoint()
+    if deeper.isEmpty():
+        return links
+    said = units(known.where("level = 0")).join(deeper.select("scope", "said").distinct(), ["scope", "said"], "left_semi")
+    return links.unionByName(best(_latest_originals(said.select(deeper.columns).unionByName(deeper))))
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """One row per message: scope, message_id, author, thread_id, reply_to, depth, text.
 
@@ -116,13 +142,11 @@ def conversations(messages: DataFrame) -> DataFrame:
     with the first of them.
     """
     shared_root(messages.sparkSession)
-    messages = messages.select(F.monotonically_increasing_id().alias("row"), "scope", "message_id", "author", F.coalesce("text", F.lit("")).alias("text")).checkpoint()
+    messages = messages.select(F.monotonically_increasing_id().alias("row"), "scope", "message_id", "author", F.coalesce("text", F.lit("")).alias("text"))
+    # Everything below starts from what is stored here, so rows keep their numbers.
     parts = passages(messages).checkpoint()
-    heads = messages.select("row", "scope", "message_id")
-    placed = _units(parts).join(heads, "row").where("scope IS NOT NULL AND message_id IS NOT NULL").checkpoint()
-    shared = _latest_originals(placed).groupBy("row", "level", "original").agg(F.sum("weight").alias("weight"))
-    most = F.min(F.struct("level", -F.col("weight"), (-F.col("original.message_id")).alias("latest"), (-F.col("original.row")).alias("up"))).alias("best")
-    links = shared.groupBy("row").agg(most)
+    heads = parts.where("level = -1").select("row", "scope", "message_id", "author")
+    links = _links(parts)
     tree = heads.join(links, "row", "left").select("row", "message_id", F.col("best.up").alias("parent"), -F.col("best.latest"))
     tree = tree.toDF("row", "message_id", "parent", "reply_to")
 
@@ -137,6 +161,6 @@ def conversations(messages: DataFrame) -> DataFrame:
     roots = heads.select(F.col("row").alias("top"), F.col("message_id").alias("thread_id"))
     own = parts.where("level = 0").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("number", "text"))).alias("own"))
     return (
-        messages.drop("text").join(tree.select("row", "reply_to"), "row").join(up, "row").join(roots, "top").join(own, "row", "left")
+        heads.join(tree.select("row", "reply_to"), "row").join(up, "row").join(roots, "top").join(own, "row", "left")
         .select("scope", "message_id", "author", "thread_id", "reply_to", "depth", F.coalesce(F.array_join("own.text", "\n"), F.lit("")).alias("text"))
     )
