@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ballotlens.plans.common import prepare_session
 from ballotlens.sinks.versioned import commit_version, read_current
 from ballotlens.sources.tables import table_glob
-from ballotlens.streaming import archive_ingest, file_state, log_streams
+from ballotlens.streaming import archive_ingest, file_state, machine_state
 from ballotlens.streaming.workspace import job_root
 
 
@@ -62,13 +62,13 @@ def streaming_vote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_fast_vote_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     root = job_root(spark, "fast_vote_stream", data_dir)
-    return log_streams.stream_fast_vote_report(spark, table_glob(data_dir, "log_lines"), root)
+    return machine_state.stream_fast_vote_report(spark, table_glob(data_dir, "log_lines"), root)
 
 
 def streaming_windowed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     root = job_root(spark, "windowed_votes", data_dir)
-    return log_streams.stream_windowed_votes(spark, table_glob(data_dir, "log_lines"), root)
+    return file_state.stream_windowed_votes(spark, table_glob(data_dir, "log_lines"), root)
 
 
 def fast_vote_report_rerun(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:

@@ -16,12 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballotlens.functions.markers import END_MARKER, HEADERS
-from ballotlens.functions.scalars import classify_message, elapsed_seconds, header_value
+from ballotlens.functions.scalars import classify_message, elapsed_seconds, header_value, state_from_source
 from ballotlens.sources.event_log import parse_event_log
 from ballotlens.streaming.workspace import committed_batches, read_batches, write_batch
 
@@ -36,7 +36,8 @@ LINE_COLUMNS = ["line_no", "kind", "value", "at", "device_id"]
 LINES = pa.schema([("line_no", pa.int64()), ("kind", pa.string()), ("value", pa.string()), ("at", pa.int64()), ("device_id", pa.int64())])
 #: A session, or the last values of a stretch where end_line_no is NULL. Times are seconds.
 CHANGES = "source string, stretch long, end_line_no long, start_line_no long, start_at long, end_at long, device_id long, " + ", ".join(f"{name} string" for name in HEADERS)
-VOTES = "device_id long, votes long"
+#: New votes of a file for each value of what they are counted by, and the latest time among them.
+VOTES = "source string, counted_by long, votes long, latest long"
 
 
 def read_lines(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -137,32 +138,67 @@ def current_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _new_votes(key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Votes for each machine on lines not seen before; the state has one bit for each line."""
+    """Votes on lines not seen before; the state has one bit for each line."""
     seen = int.from_bytes(state.get[0], "little") if state.exists else 0
-    found: dict[int | None, int] = {}
+    found: dict[int, tuple[int, int]] = {}
     for frame in frames:
-        for place, device in zip(frame["place"].tolist(), frame["device_id"].tolist()):
+        for place, of, at in zip(frame["place"].tolist(), frame["counted_by"].tolist(), frame["at"].tolist()):
             if not seen >> place & 1:
                 seen |= 1 << place
-                found[device] = found.get(device, 0) + 1
-    state.update((seen.to_bytes(seen.bit_length() // 8 + 1, "little"),))
-    yield pd.DataFrame({"device_id": list(found), "votes": list(found.values())})
-
-
-def stream_vote_counts(spark: SparkSession, source_glob: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Take in the lines that arrived since the last run and return the counted votes of each
-    machine so far. A line that arrives again counts once. The state grows with the length
-    of the files, by one bit for each line, not with a row for each vote."""
-    ends = parse_event_log(read_lines(spark, source_glob, max_files_per_trigger))
-    ends = ends.where((F.col("message") == END_MARKER) & F.col("device_id").isNotNull())
-    stretch = F.floor(F.col("line_no") / STRETCH_LINES).cast("long")
-    ends = ends.select("source", stretch.alias("stretch"), F.pmod("line_no", F.lit(STRETCH_LINES)).alias("place"), F.col("device_id").cast("long").alias("device_id"))
+                votes, latest = found.get(of, (0, at))
+                found[of] = votes + 1, max(latest, at)
+    if found:
+        state.update((seen.to_bytes(seen.bit_length() // 8 + 1, "little"),))
+        rows = [(key[0], of, *counted) for of, counted in found.items()]
+        yield pd.DataFrame(rows, columns=["source", "counted_by", "votes", "latest"])
+
+
+def _stream_new_votes(lines: DataFrame, counted_by: Column, root: str, by: list[Column]) -> DataFrame:
+    """Count each vote once by ``counted_by``, a whole number, and ``by``, columns made from
+    ``source``; return all counts so far. A batch adds the votes that are new in it. The state
+    grows with the length of the files, by one bit for each line, not with a row for each vote."""
+    ends = lines.where(F.col("message") == END_MARKER).withColumn("counted_by", counted_by.cast("long")).where("counted_by IS NOT NULL")
+    ends = ends.select(
+        "source", F.floor(F.col("line_no") / STRETCH_LINES).cast("long").alias("stretch"), F.pmod("line_no", F.lit(STRETCH_LINES)).alias("place"),
+        "counted_by", F.coalesce(F.unix_seconds("event_ts"), F.lit(0)).alias("at"))
     new = ends.groupBy("source", "stretch").applyInPandasWithState(_new_votes, VOTES, "seen binary", "update", GroupStateTimeout.NoTimeout)
 
+    def summed(counts: DataFrame, by: list) -> DataFrame:
+        return counts.groupBy(*by, "counted_by").agg(F.sum("votes").alias("votes"), F.max("latest").alias("latest"))
+
     def keep(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("device_id").agg(F.sum("votes").alias("votes")), f"{root}/new_votes", batch_id)
+        write_batch(summed(batch, by), f"{root}/new_votes", batch_id)
 
     (new.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True).foreachBatch(keep).start().awaitTermination())
-    counted = read_batches(spark, f"{root}/new_votes", VOTES, committed_batches(spark, f"{root}/new_votes"))
-    return counted.groupBy(F.col("device_id").cast("int").alias("device_id")).agg(F.sum("votes").alias("votes"))
+    schema = summed(lines.sparkSession.createDataFrame([], VOTES), by).schema
+    counted = read_batches(lines.sparkSession, f"{root}/new_votes", schema, committed_batches(lines.sparkSession, f"{root}/new_votes"))
+    return summed(counted, [name for name in schema.names if name not in ("counted_by", "votes", "latest")])
+
+
+def stream_vote_counts(spark: SparkSession, source_glob: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in the lines that arrived since the last run and return the counted votes of each
+    machine so far. A line that arrives again counts once."""
+    lines = parse_event_log(read_lines(spark, source_glob, max_files_per_trigger))
+    counts = _stream_new_votes(lines, F.col("device_id"), root, by=[])
+    return counts.select(F.col("counted_by").cast("int").alias("device_id"), "votes")
+
+
+def stream_windowed_votes(spark: SparkSession, source_glob: str, root: str, window_minutes: int = 10,
+                          lateness_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counted votes per state in event-time windows: state, window_start,
+    window_end, votes, closed.
+
+    A window is ``closed`` once the latest vote of its own state is ``lateness_minutes``
+    past its end, so a state that is delivered late is not held against
+    another's clock. No line is dropped: a vote that arrives later still
+    corrects its window, and copies of a line count once however late they arrive.
+    """
+    lines = parse_event_log(read_lines(spark, source_glob, max_files_per_trigger))
+    seconds = 60 * window_minutes
+    start = F.floor(F.unix_seconds("event_ts") / seconds) * seconds
+    counts = _stream_new_votes(lines, start, root, by=[state_from_source("source").alias("state")])
+    clock = F.max("latest").over(Window.partitionBy("state")) - 60 * lateness_minutes
+    end = F.col("counted_by") + seconds
+    return counts.select(
+        "state", F.timestamp_seconds("counted_by").alias("window_start"), F.timestamp_seconds(end).alias("window_end"), "votes", (end <= clock).alias("closed"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.plans import logs
 from ballotlens.plans.common import unique_typed_log
-from ballotlens.streaming import file_state, log_streams
+from ballotlens.streaming import file_state, machine_state
 from ballotlens.streaming.workspace import committed_batches
 from tests.helpers import LOG_COLUMNS, LOG_SCHEMA, rows_of
 
@@ -74,14 +74,32 @@ def test_batches_write_what_changed_only(spark, tmp_path):
     assert got.count() == 20 and max(counts_by_batch(spark, root)) == 2
 
 
-def test_fast_vote_report_stream(spark, sf001, landing, tmp_path):
-    got = log_streams.stream_fast_vote_report(spark, landing, str(tmp_path / "fv"), max_files_per_trigger=3)
-    assert rows_of(got) == rows_of(logs.fast_vote_report(spark, sf001))
+def test_fast_vote_report_stream(spark, sf001, landing, tmp_path, monkeypatch):
+    expected = rows_of(logs.fast_vote_report(spark, sf001, limit_sec=60, min_count=2))
+    for cell in (7, 600):
+        monkeypatch.setattr(machine_state, "CELL_SECONDS", cell)
+        root = str(tmp_path / f"fv{cell}")
+        machine_state.stream_fast_vote_report(spark, landing, root, max_files_per_trigger=3)
+        assert rows_of(machine_state.current_report(spark, root, limit_sec=60, min_count=2)) == expected and expected
+
+
+def test_late_lines_change_their_own_cells_only(spark, tmp_path):
+    """Made-up votes of one shared machine code: every delivery holds as many as the one before."""
+    (tmp_path / "in").mkdir()
+    for i in range(12):
+        rows = [("f%d" % i, 2 * j + k, f"27/10/2024 {8 + i % 3:02d}:{i:02d}:{20 * j + 3 * k:02d}", "INFO", "1999999", "VOTA", text, None)
+                for j in range(3) for k, text in enumerate(("Eleitor foi habilitado", "O voto do eleitor foi computado"))]
+        pq.write_table(pa.Table.from_pylist([dict(zip(LOG_COLUMNS, row)) for row in rows], LOG_SCHEMA), tmp_path / "in" / f"{i:02d}.parquet")
+    root = str(tmp_path / "out")
+    got = machine_state.stream_fast_vote_report(spark, str(tmp_path / "in"), root, max_files_per_trigger=1)
+    assert rows_of(got) == [(1999999, 3, 36)]
+    written = [spark.read.parquet(f"{root}/cells/batch_id={i}").count() for i in committed_batches(spark, f"{root}/cells")]
+    assert written == [1] * 12
 
 
 def test_windowed_votes_stream(spark, sf001, landing, tmp_path):
-    one_by_one = log_streams.stream_windowed_votes(spark, landing, str(tmp_path / "wv"), max_files_per_trigger=1)
-    at_once = log_streams.stream_windowed_votes(spark, landing, str(tmp_path / "wv7"), max_files_per_trigger=7)
+    one_by_one = file_state.stream_windowed_votes(spark, landing, str(tmp_path / "wv"), max_files_per_trigger=1)
+    at_once = file_state.stream_windowed_votes(spark, landing, str(tmp_path / "wv7"), max_files_per_trigger=7)
     rows = one_by_one.collect()
     assert rows_of(one_by_one) == rows_of(at_once)
     typed = unique_typed_log(spark, sf001)
