@@ -183,6 +183,18 @@ def archive_sessions(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
     return s.select("source.*", *[c for c in s.columns if c != "source"])
 
 
+def batched_sessions(lines: DataFrame, batch_size: int = 101, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Vote sessions of archive log lines that have a dataset, labelled with their CSV batch."""
+    # Kept, so that numbering the batches does not open the archives again.
+    sessions = kept_result(archive_sessions(lines, chunk_rows=chunk_rows))
+    labels = number_batches(sessions.select("source", "dataset", "wave").distinct(), batch_size=batch_size).select("source", "batch")
+    return sessions.join(labels, "source").select(
+        "source", "end_line_no", "dataset", "wave", "batch", "start_line_no", "device_id",
+        "round", "device_model", "municipality", "zone", "polling_place", "section",
+        "start_ts", "end_ts", "duration_sec", "elapsed_sec_part",
+    )
+
+
 def vote_sessions_from_archives(spark: SparkSession, data_dir: str, batch_size: int = 101,
                                 csv_path: str | None = None, discarded_path: str | None = None,
                                 quarantine_path: str | None = None,
@@ -192,22 +204,12 @@ def vote_sessions_from_archives(spark: SparkSession, data_dir: str, batch_size:
     without a vote go to ``discarded_path``; unreadable archives to
     ``quarantine_path``."""
     lines = tagged_log_lines(spark, data_dir)
-    # Kept, so that numbering the batches does not open the archives again.
-    shared_root(spark)
-    s = archive_sessions(lines, chunk_rows=chunk_rows).checkpoint()
-    voting = s.select("source", "dataset", "wave").distinct()
-    labels = number_batches(voting, batch_size=batch_size).select("source", "batch")
-    s = s.join(labels, "source")
-    out = s.select(
-        "source", "end_line_no", "dataset", "wave", "batch", "start_line_no", "device_id",
-        "round", "device_model", "municipality", "zone", "polling_place", "section",
-        "start_ts", "end_ts", "duration_sec", "elapsed_sec_part",
-    )
+    out = batched_sessions(lines, batch_size=batch_size, chunk_rows=chunk_rows)
     if csv_path:
         write_csv_batches(out, csv_path)
     if discarded_path:
         sources = lines.select("source", "dataset", "wave").distinct()
-        overwrite_parquet(sources.join(labels, "source", "left_anti"), discarded_path)
+        overwrite_parquet(sources.join(out.select("source").distinct(), "source", "left_anti"), discarded_path)
     if quarantine_path:
         archive_quarantine(spark, data_dir, output_path=quarantine_path)
     return out

@@ -7,7 +7,7 @@ not need are left out before the first shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions.markers import ALERT_LEVEL, ENABLED_MARKER, END_MARKER, ERROR_LEVEL
@@ -18,6 +18,7 @@ from ballotlens.operators import votes
 from ballotlens.operators.sequences import DEFAULT_CHUNK_ROWS, Carry, line_chunks, max_line, scan_sequence
 from ballotlens.plans.archives import archive_log_lines
 from ballotlens.plans.common import SIZING_FRACTION, prepare_session, typed_log, typed_log_sample
+from ballotlens.plans.logs import sessions
 from ballotlens.plans.oracle_sql import CONTEXT_CTE, PAIRS_CTE, PARSED_CTE, STATE_OF_SOURCE, with_ctes
 from ballotlens.runtime import shared_root
 from ballotlens.sources.tables import log_lines, zone_rows
@@ -244,3 +245,71 @@ SELECT municipality, zone, section, coalesce(expected, []), coalesce(machines, [
        last_vote_ts, coalesce(fast_votes, 0), coalesce(alerts, 0)
 FROM r FULL JOIN s USING (municipality, zone, section)
 WHERE municipality IS NOT NULL AND zone IS NOT NULL AND section IS NOT NULL AND (expected IS NOT NULL OR votes > 0)"""
+
+
+def message_wording_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and logs of each election hold each wording, beside the election before.
+
+    A wording is a message up to its first colon, with numbers read as ``#``. Wordings that
+    an election lacks have a row for it too, so one that disappears stands out: the vote
+    reports look for exact texts, and a new release of the machines may change them.
+    """
+    lines = log_lines(spark, data_dir).where("message IS NOT NULL").select("source", "line_no", "message").distinct()
+    election = F.regexp_extract("source", r"^([0-9]{4}_[0-9]t)_[A-Z]{2}", 1)
+    wording = F.regexp_replace(F.substring_index("message", ":", 1), "[0-9]+", "#")
+    shared_root(spark)
+    of_source = lines.select(wording.alias("wording"), election.alias("election"), "source").where("election <> ''")
+    of_source = of_source.groupBy("wording", "election", "source").agg(F.count("*").alias("lines")).checkpoint()
+    # One row for each election.
+    elections = of_source.groupBy("election").agg(F.count_distinct("source").alias("logs")).orderBy("election").collect()
+    found = of_source.groupBy("wording", "election").agg(F.sum("lines").alias("lines"), F.count("*").alias("logs"))
+    by_wording = found.groupBy("wording").agg(F.map_from_entries(F.collect_list(F.struct("election", F.struct("lines", "logs")))).alias("held"))
+
+    def share(place: int) -> Column:
+        held = F.try_element_at("held", F.lit(elections[place].election))["logs"]
+        return F.coalesce(held, F.lit(0)) / F.lit(elections[place].logs).cast("double")
+
+    rows = [F.struct(
+        F.lit(e.election).alias("election"), F.coalesce(F.try_element_at("held", F.lit(e.election))["lines"], F.lit(0)).alias("lines"),
+        share(i).alias("log_share"), (share(i - 1) if i else F.lit(None).cast("double")).alias("previous_share"),
+    ) for i, e in enumerate(elections)]
+    none = F.array().cast("array<struct<election:string,lines:bigint,log_share:double,previous_share:double>>")
+    return by_wording.select("wording", F.inline(F.array(*rows) if rows else none))
+
+
+MESSAGE_WORDING_CHANGES_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT source, line_no, regexp_extract(source, '^([0-9]{4}_[0-9]t)_[A-Z]{2}', 1) AS election,
+         regexp_replace(split_part(message, ':', 1), '[0-9]+', '#', 'g') AS wording
+  FROM log_lines WHERE message IS NOT NULL),
+tagged AS (SELECT * FROM l WHERE election <> ''),
+totals AS (SELECT election, count(DISTINCT source) AS logs FROM tagged GROUP BY election),
+found AS (SELECT wording, election, count(*) AS lines, count(DISTINCT source) AS logs FROM tagged GROUP BY ALL),
+every AS (SELECT DISTINCT wording, t.election, t.logs AS total FROM tagged, totals t)
+SELECT wording, election, coalesce(lines, 0) AS lines, coalesce(f.logs, 0) / total AS log_share,
+       lag(coalesce(f.logs, 0) / total) OVER (PARTITION BY wording ORDER BY election) AS previous_share
+FROM every LEFT JOIN found f USING (wording, election)"""
+
+
+def concurrent_machine_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines that serve voters in several logs at the same second, which one machine cannot
+    do: when most logs overlap, how many, and for how many seconds there is more than one.
+
+    A machine's starts and ends are first added up by second, so also a code that many
+    machines share has no more rows than there are seconds.
+    """
+    s = sessions(spark, data_dir).where("device_id IS NOT NULL AND start_ts <= end_ts")
+    s = s.select("device_id", "source", F.unix_seconds("start_ts").alias("first"), F.unix_seconds("end_ts").alias("last"))
+    shared_root(spark)
+    # Sessions that overlap within one log count once: only what reaches past those before.
+    earlier = Window.partitionBy("device_id", "source").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("first", F.greatest("first", F.coalesce(F.max("last").over(earlier) + 1, F.col("first")))).checkpoint()
+    turns = F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("more")), F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("more")))
+    turns = s.where("first <= last").select("device_id", F.inline(turns)).groupBy("device_id", "at").agg(F.sum("more").alias("more"))
+    in_time = Window.partitionBy("device_id").orderBy("at")
+    busy = turns.select("device_id", "at", F.sum("more").over(in_time).alias("logs"), (F.lead("at").over(in_time) - F.col("at")).alias("seconds"))
+    peak = F.max(F.struct("logs", (-F.col("at")).alias("back"))).alias("peak")
+    busy = busy.where("logs >= 2").groupBy("device_id").agg(peak, F.sum("seconds").alias("shared_sec"))
+    sources = s.groupBy("device_id").agg(F.count_distinct("source").alias("sources"))
+    return busy.join(sources, "device_id").select(
+        "device_id", "sources", F.col("peak.logs").alias("peak_sources"), F.timestamp_seconds(-F.col("peak.back")).alias("peak_ts"), "shared_sec")

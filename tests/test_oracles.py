@@ -50,6 +50,7 @@ CASES = [
     (audits, "vote_stage_times", "VOTE_STAGE_TIMES_SQL"),
     (audits, "unusual_log_sequences", "UNUSUAL_LOG_SEQUENCES_SQL"),
     (audits, "section_audit", "SECTION_AUDIT_SQL"),
+    (audits, "message_wording_changes", "MESSAGE_WORDING_CHANGES_SQL"),
 ]
 
 # Jobs whose ordered scans are exercised again with tiny chunks, so that
