@@ -75,10 +75,27 @@ class Postings:
         self.most = max(self.most, impact)
 
 
+@dataclass
+class Statistics:
+    """What BM25 needs to know of the whole benchmark, and how long its passages must be."""
+
+    items: int
+    words: int
+    longest: int
+    holders: dict[str, int]
+
+
+def statistics_of(items: list[list[str]]) -> Statistics:
+    """Statistics of a benchmark from the words of all its items."""
+    sizes = [len(words) for words in items]
+    return Statistics(len(items), sum(sizes), max(sizes, default=0), Counter(word for words in items for word in set(words)))
+
+
 class ItemIndex:
-    """Inverted index of test items with normalised BM25 impacts."""
+    """Inverted index of test items with normalised BM25 impacts. ``whole`` describes the
+    benchmark that the items are a part of; by default they are all of it."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, shingle_words: int):
+    def __init__(self, items: list[tuple[int, str]], threshold: float, shingle_words: int, whole: Statistics | None = None):
         self.least, self.shingle_words = threshold - 1e-9, shingle_words
         self.items = []
         for item_id, text in items:
@@ -86,14 +103,14 @@ class ItemIndex:
                 answer = ANSWER.search(text)
                 answer_words = set(words_of(answer[1])) if answer else set()
                 self.items.append(Item(item_id, words, answer_words, shingles(words, shingle_words)))
-        self.longest = max((len(item.words) for item in self.items), default=0)
-        holders = Counter(word for item in self.items for word in set(item.words))
-        mean = sum(len(item.words) for item in self.items) / max(1, len(self.items))
+        whole = whole or statistics_of([item.words for item in self.items])
+        self.longest = whole.longest
+        mean = whole.words / max(1, whole.items)
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for number, item in enumerate(self.items):
             scale = K1 * (1 - B + B * len(item.words) / mean)
             for word, n in Counter(item.words).items():
-                rarity = math.log(1 + (len(self.items) - holders[word] + 0.5) / (holders[word] + 0.5))
+                rarity = math.log(1 + (whole.items - whole.holders[word] + 0.5) / (whole.holders[word] + 0.5))
                 item.impacts[word] = rarity * n * (K1 + 1) / (n + scale)
             own = sum(item.impacts.values())
             for word, impact in item.impacts.items():
@@ -177,7 +194,7 @@ def leaked_items(
     ``overlap`` the share of its word shingles there, ``answer_overlap`` the share
     of its answer's words. An index holds at most about ``shard_chars`` characters
     of items and is sent to the tasks; a larger benchmark is searched in several
-    shards, each in a pass of its own. Null or empty texts, on either side, match
+    shards, each in a pass of its own, with the word statistics of the whole. Null or empty texts, on either side, match
     nothing; documents that repeat or have a null doc_id are searched like others.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -185,15 +202,35 @@ def leaked_items(
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = 1 + chars // shard_chars
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
+    items = items.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    # Only a benchmark of several shards needs its statistics from Spark.
+    words = items.mapInArrow(_item_words, "shard long, size long, words array<string>") if shards > 1 else None
     found = None
     for shard in range(shards):
-        mine = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
-        index = ItemIndex([(row.item_id, row.text) for row in mine.collect()], threshold, shingle_words)
+        mine = [(row.item_id, row.text) for row in items.where(F.col("shard") == shard).collect()]
+        index = ItemIndex(mine, threshold, shingle_words, _statistics(words, shard) if shards > 1 else None)
         hits = texts.mapInArrow(_searcher(index, least_overlap), SCHEMA)
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each item, and each of its words once."""
+    for batch in batches:
+        found = [(shard, words_of(text)) for shard, text in zip(batch["shard"].to_pylist(), batch["text"].to_pylist())]
+        columns = zip(*[(shard, len(words), list(set(words))) for shard, words in found if words])
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(columns) or [[]] * 3, kinds)], names=["shard", "size", "words"])
+
+
+def _statistics(words: DataFrame, shard: int) -> Statistics:
+    """Statistics of the whole benchmark, with the words of one shard only: no more than its index holds."""
+    items, total, longest = words.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    each = words.select("shard", F.explode("words").alias("word"))
+    held = each.groupBy("word").agg(F.count("*").alias("n"), F.max(F.col("shard") == shard).alias("mine")).where("mine")
+    return Statistics(items, total or 0, longest or 0, {row.word: row.n for row in held.collect()})
+
+
 def _searcher(index: ItemIndex, least_overlap: float):
     names = [column.split()[0] for column in SCHEMA.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
