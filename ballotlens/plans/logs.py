@@ -397,8 +397,10 @@ FROM t WHERE event_ts < prev_ts"""
 def abandoned_votes(spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Start lines with no end line before the next start line or the end of
     the file."""
-    seq = votes.file_sequence(unique_typed_log(spark, data_dir, votes.SEQUENCE_COLUMNS[2:]), starts=False,
-                              lookahead=True, chunk_rows=chunk_rows, top_line=_top_line(spark, data_dir))
+    # Other lines decide nothing, so they are left out before the first shuffle.
+    lines = typed_log(spark, data_dir).select(*votes.SEQUENCE_COLUMNS).where(classify_message("message").isNotNull())
+    seq = votes.file_sequence(votes.unique_lines(lines), starts=False, lookahead=True, chunk_rows=chunk_rows,
+                              top_line=_top_line(spark, data_dir))
     starts = seq.where(F.col("kind") == "start")
     abandoned = starts.where(
         F.col("next_end").isNull()
