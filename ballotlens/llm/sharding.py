@@ -24,8 +24,9 @@ def interleaved_shards(rows: DataFrame, shards: int = 16, source: str = "source"
     """``rows`` with their shard (from 0) and their slot in it (from 0, without gaps).
 
     Numbers of rows differ by one at most between shards. So do those of a source, but for
-    rounding at the cuts and for the scatter of sources with fewer rows than shards. Nulls in ``source`` are a source of their own. Rows that
-    repeat are placed like others. Columns that are already named shard or slot are replaced.
+    rounding at the cuts and for the scatter of sources with fewer rows than shards. Nulls
+    in ``source`` are a source of their own. Rows that repeat are placed like others. Columns
+    that are already named shard or slot are replaced.
 
     Whole rows are sorted twice; leave out columns that the shards do not need.
     """
