@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from ballotlens.plans import audits, logs, registry
+from ballotlens.plans import audits, evidence, logs, registry
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -51,13 +51,14 @@ CASES = [
     (audits, "unusual_log_sequences", "UNUSUAL_LOG_SEQUENCES_SQL"),
     (audits, "section_audit", "SECTION_AUDIT_SQL"),
     (audits, "message_wording_changes", "MESSAGE_WORDING_CHANGES_SQL"),
+    (evidence, "fast_vote_evidence", "FAST_VOTE_EVIDENCE_SQL"),
 ]
 
 # Jobs whose ordered scans are exercised again with tiny chunks, so that
 # values must be carried across chunk boundaries.
 CHUNKED = {"vote_pairs", "next_event", "header_context", "vote_sessions", "clock_regressions",
            "abandoned_votes", "idle_gaps", "repeated_duration_streaks", "fast_vote_report_by_round",
-           "machine_handovers", "vote_stage_times", "unusual_log_sequences", "section_audit"}
+           "machine_handovers", "vote_stage_times", "unusual_log_sequences", "section_audit", "fast_vote_evidence"}
 
 
 def _ids(case):
