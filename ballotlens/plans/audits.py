@@ -167,12 +167,14 @@ def repeated_content(lines: DataFrame) -> DataFrame:
     to hold them: the distinct lines they share and the counted votes among these.
     Lines without a check code are not compared."""
     shared_root(lines.sparkSession)
-    content = F.struct("event_ts", "level", "device_id", "app", "message", "check_code").alias("content")
-    held = lines.where("check_code IS NOT NULL").select("source", content).distinct().checkpoint()
+    # Equal lines have equal digests; their text isn't needed any more.
+    content = F.to_json(F.struct(F.unix_micros("event_ts").alias("at"), "level", "device_id", "app", "message", "check_code"))
+    vote = F.coalesce(F.col("message") == END_MARKER, F.lit(False)).alias("vote")
+    held = lines.where("check_code IS NOT NULL").select("source", F.unhex(F.sha2(content, 256)).alias("content"), vote)
+    held = held.distinct().checkpoint()
     homes = held.groupBy("content").agg(F.min("source").alias("first_source"), F.count(F.lit(1)).alias("n"))
     again = held.join(homes.where("n > 1").drop("n"), "content").where("source <> first_source")
-    return again.groupBy("source", "first_source").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("content.message") == END_MARKER).alias("votes"))
+    return again.groupBy("source", "first_source").agg(F.count(F.lit(1)).alias("lines"), F.count_if("vote").alias("votes"))
 
 
 def repeated_log_content(spark: SparkSession, data_dir: str) -> DataFrame:
