@@ -6,12 +6,12 @@ item's weight the passage covers, and one threshold serves all items. Items that
 reach it are verified: their word shingles and the words of their answer must
 occur in the passage.
 
-Retrieval is exact for its threshold. A passage cannot score more than its whole
-document, so one sum over the document's words leaves the few items, mostly
-none, that any of its passages can reach. Each passage is then a WAND query over
-the postings of those items: they are kept in blocks with the largest impact of
-each, and items and blocks whose upper bound stays below the threshold are
-skipped.
+Retrieval is exact for its threshold. Items stand in small blocks, and each word has
+the largest impact that it has in each block. A passage cannot lift an item further
+than these bounds of its words add up to, so blocks that stay below the threshold for a
+whole stretch of text are left out, mostly all of them, and none of their postings is
+read. Every passage of the stretch is then a WAND query over the postings of the other
+blocks, with the same bounds.
 """
 
 from __future__ import annotations
@@ -55,23 +55,25 @@ class Item:
     impacts: dict[str, float] = field(default_factory=dict)
 
 
-class Postings:
-    """Items of a word in order, with their impacts and the largest impact of each block."""
+#: Items in a block.
+BLOCK = 4
+#: Passages that share one choice of blocks. More words let more blocks through.
+STRETCH = 4
+
 
-    BLOCK = 64
+class Postings:
+    """Items of a word in order, with their impacts and the largest impact in each block."""
 
     def __init__(self) -> None:
         self.items: list[int] = []
         self.impacts: list[float] = []
-        self.block_max: list[float] = []
+        self.block_max: dict[int, float] = {}
         self.most = 0.0
 
     def add(self, item: int, impact: float) -> None:
-        if len(self.items) % self.BLOCK == 0:
-            self.block_max.append(0.0)
         self.items.append(item)
         self.impacts.append(impact)
-        self.block_max[-1] = max(self.block_max[-1], impact)
+        self.block_max[item // BLOCK] = max(self.block_max.get(item // BLOCK, 0.0), impact)
         self.most = max(self.most, impact)
 
 
@@ -106,7 +108,7 @@ class ItemIndex:
         whole = whole or statistics_of([item.words for item in self.items])
         self.longest = whole.longest
         mean = whole.words / max(1, whole.items)
-        postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        bounds: dict[str, dict[int, float]] = defaultdict(dict)
         for number, item in enumerate(self.items):
             scale = K1 * (1 - B + B * len(item.words) / mean)
             for word, n in Counter(item.words).items():
@@ -115,16 +117,22 @@ class ItemIndex:
             own = sum(item.impacts.values())
             for word, impact in item.impacts.items():
                 item.impacts[word] = impact / own
-                postings[word].append((number, impact / own))
-        self.postings = {word: (np.array([i for i, _ in held]), np.array([x for _, x in held])) for word, held in postings.items()}
-
-    def reachable(self, words: set[str]) -> dict[str, Postings]:
-        """Postings of the items that these words together lift to the threshold."""
-        known = [self.postings[word] for word in self.postings.keys() & words]
+                bounds[word][number // BLOCK] = max(bounds[word].get(number // BLOCK, 0.0), impact / own)
+        self.bounds = {word: (np.array(list(held)), np.array(list(held.values()))) for word, held in bounds.items()}
+
+    def live_blocks(self, words: set[str]) -> list[int]:
+        """Blocks in which these words together may lift an item to the threshold."""
+        known = [self.bounds[word] for word in self.bounds.keys() & words]
+        if not known:
+            return []
+        totals = np.bincount(np.concatenate([i for i, _ in known]), np.concatenate([x for _, x in known]))
+        return np.flatnonzero(totals >= self.least).tolist()
+
+    def postings(self, blocks: list[int]) -> dict[str, Postings]:
+        """Postings of the items in some blocks."""
         lists: dict[str, Postings] = defaultdict(Postings)
-        if known:
-            totals = np.bincount(np.concatenate([i for i, _ in known]), np.concatenate([x for _, x in known]))
-            for number in np.flatnonzero(totals >= self.least).tolist():
+        for block in blocks:
+            for number in range(block * BLOCK, min((block + 1) * BLOCK, len(self.items))):
                 for word, impact in self.items[number].impacts.items():
                     lists[word].add(number, impact)
         return lists
@@ -146,41 +154,42 @@ class ItemIndex:
                 break
             while last + 1 < len(cursors) and cursors[last + 1][0] == pivot:
                 last += 1
-            moving, score, block_bound = cursors[: last + 1], 0.0, 0.0
-            for cursor in moving:
-                postings = lists[cursor[1]]
-                cursor[2] = bisect_left(postings.items, pivot, cursor[2])
-                if cursor[2] < len(postings.items):
-                    block_bound += postings.block_max[cursor[2] // Postings.BLOCK]
-            for cursor in moving:
-                postings = lists[cursor[1]]
-                if cursor[2] < len(postings.items) and postings.items[cursor[2]] == pivot:
-                    if block_bound >= least:
+            moving, rest = cursors[: last + 1], cursors[last + 1 :]
+            block, score = pivot // BLOCK, 0.0
+            # Up to here no item can score more than the bounds of the pivot's block.
+            beyond = min((block + 1) * BLOCK, rest[0][0]) if rest else (block + 1) * BLOCK
+            if sum(lists[i].block_max.get(block, 0.0) for _, i, _ in moving) >= least:
+                beyond = pivot + 1
+                for cursor in moving:
+                    postings = lists[cursor[1]]
+                    cursor[2] = bisect_left(postings.items, pivot, cursor[2])
+                    if cursor[2] < len(postings.items) and postings.items[cursor[2]] == pivot:
                         score += postings.impacts[cursor[2]]
-                    cursor[2] += 1
             if score >= least:
                 found.append((pivot, score))
-            kept = [[lists[i].items[place], i, place] for _, i, place in moving if place < len(lists[i].items)]
-            cursors = sorted(kept + cursors[last + 1 :])
+            moved = [(i, bisect_left(lists[i].items, beyond, place)) for _, i, place in moving]
+            cursors = sorted([[lists[i].items[place], i, place] for i, place in moved if place < len(lists[i].items)] + rest)
         return found
 
     def leaks(self, text: str, least_overlap: float) -> list[tuple[int, float, float, float]]:
         """(item_id, score, overlap, answer_overlap) of each item found in a text, best passage first."""
         words = words_of(text)
-        lists = self.reachable(set(words))
         best: dict[int, tuple[float, float, float]] = {}
         step = max(1, self.longest)
         # Passages of twice the longest item, half overlapping: every item lies wholly in one.
-        for start in range(0, len(words) if lists else 0, step):
-            inside = words[start : start + 2 * step]
-            present = set(inside)
-            for number, score in self.retrieve([lists[word] for word in lists.keys() & present]):
-                item = self.items[number]
-                size = min(self.shingle_words, len(item.words))
-                overlap = len(item.shingles & shingles(inside, size)) / len(item.shingles)
-                answer_overlap = len(item.answer & present) / len(item.answer) if item.answer else 1.0
-                if min(overlap, answer_overlap) >= least_overlap:
-                    best[item.item_id] = max(best.get(item.item_id, (0.0, 0.0, 0.0)), (overlap, answer_overlap, score))
+        for first in range(0, len(words), STRETCH * step):
+            stretch = words[first : first + (STRETCH + 1) * step]
+            lists = self.postings(self.live_blocks(set(stretch)))
+            for start in range(0, min(len(stretch), STRETCH * step) if lists else 0, step):
+                inside = stretch[start : start + 2 * step]
+                present = set(inside)
+                for number, score in self.retrieve([lists[word] for word in lists.keys() & present]):
+                    item = self.items[number]
+                    size = min(self.shingle_words, len(item.words))
+                    overlap = len(item.shingles & shingles(inside, size)) / len(item.shingles)
+                    answer_overlap = len(item.answer & present) / len(item.answer) if item.answer else 1.0
+                    if min(overlap, answer_overlap) >= least_overlap:
+                        best[item.item_id] = max(best.get(item.item_id, (0.0, 0.0, 0.0)), (overlap, answer_overlap, score))
         return [(item_id, score, overlap, answer) for item_id, (overlap, answer, score) in best.items()]
 
 
