@@ -1,17 +1,17 @@
 """The fast-vote report kept current while log lines arrive.
 
 Votes are paired per machine in order of time, across files, so a late line can break
-a pair or make one. Each machine's time is cut into cells, and streaming state holds
-the voting lines of each cell. A cell tells the rest by a small summary: its first and
-last line and how many pairs it holds of each duration. A late line changes the summary
-of its own cell only, however long the machine's history is; pairs across cells are
-made from the summaries when the report is read.
+a pair or make one. Time is cut into cells, and streaming state holds the voting lines
+of a cell for a group of machines at once. Each machine's part of a cell tells the rest
+by a small summary: its first and last line and how many pairs it holds of each duration.
+A late line changes the summary of its own machine and cell only, however long the history
+is; pairs across cells are made from the summaries when the report is read.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,30 +33,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Short cells keep the state of a code that many machines share small.
 CELL_SECONDS = 60
+#: Machines share the state of a cell in so many groups. A machine has only a line or two in
+#: most cells, too few for a state of its own.
+MACHINE_GROUPS = 16
 
-LINES = pa.schema([("at", pa.int64()), ("source", pa.string()), ("line_no", pa.int64()), ("is_start", pa.bool_()), ("is_end", pa.bool_())])
+LINES = pa.schema([("machine", pa.int64()), ("at", pa.int64()), ("source", pa.string()), ("line_no", pa.int64()),
+                   ("is_start", pa.bool_()), ("is_end", pa.bool_())])
 CELLS = ("machine long, cell long, first_at long, first_is_end boolean, last_at long, last_is_start boolean, "
          "durations array<long>, pairs array<long>")
 
 
-def summary_of(lines: list[tuple[int, str, int, bool, bool]]) -> tuple:
+def summary_of(lines: list[tuple[int, int, str, int, bool, bool]]) -> tuple:
     """First time and whether an end, last time and whether a start, durations and pairs of each."""
     lines = sorted(lines)
-    pairs = Counter(b[0] - a[0] for a, b in zip(lines, lines[1:]) if a[3] and b[4])
-    return lines[0][0], lines[0][4], lines[-1][0], lines[-1][3], list(pairs), list(pairs.values())
+    pairs = Counter(b[1] - a[1] for a, b in zip(lines, lines[1:]) if a[4] and b[5])
+    return lines[0][1], lines[0][5], lines[-1][1], lines[-1][4], list(pairs), list(pairs.values())
 
 
-def _changed_cell(key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _changed_cells(key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else LINES.empty_table()
-    arrived = [pa.Table.from_pandas(frame[LINES.names], LINES, preserve_index=False) for frame in frames]
-    lines = {(row["source"], row["line_no"]): tuple(row.values()) for row in pa.concat_tables([known, *arrived]).to_pylist()}
-    if len(lines) == len(known):
+    lines: dict[int, dict] = defaultdict(dict)
+    for row in zip(*(column.to_pylist() for column in known.columns)):
+        lines[row[0]][row[2:4]] = row
+    sizes = {machine: len(held) for machine, held in lines.items()}
+    for frame in frames:
+        for row in zip(*(frame[name].tolist() for name in LINES.names)):
+            lines[row[0]][row[2:4]] = row
+    changed = [(machine, key[1], *summary_of(list(held.values()))) for machine, held in lines.items() if len(held) > sizes.get(machine, 0)]
+    if not changed:
         return
+    columns = zip(*(row for held in lines.values() for row in held.values()))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, LINES) as out:
-        out.write_table(pa.table([pa.array(column, field.type) for column, field in zip(zip(*lines.values()), LINES)], schema=LINES))
+        out.write_table(pa.table([pa.array(column, field.type) for column, field in zip(columns, LINES)], schema=LINES))
     state.update((sink.getvalue().to_pybytes(),))
-    yield pd.DataFrame([(*key, *summary_of(list(lines.values())))], columns=[column.split()[0] for column in CELLS.split(", ")])
+    yield pd.DataFrame(changed, columns=[column.split()[0] for column in CELLS.split(", ")])
 
 
 def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, limit_sec: int = 5, min_count: int = 10,
@@ -65,10 +76,11 @@ def stream_fast_vote_report(spark: SparkSession, source_glob: str, root: str, li
     all lines so far. ``cutoff`` must stay the same from run to run."""
     kept = votes.keep_vote_markers(parse_event_log(read_lines(spark, source_glob, max_files_per_trigger)), cutoff=cutoff)
     at = F.unix_seconds("event_ts")
+    machine = device_key("device_id")
     kept = kept.select(
-        device_key("device_id").alias("machine"), F.floor(at / CELL_SECONDS).cast("long").alias("cell"), at.alias("at"),
-        "source", "line_no", "is_start", "is_end")
-    changes = kept.groupBy("machine", "cell").applyInPandasWithState(_changed_cell, CELLS, "lines binary", "update", GroupStateTimeout.NoTimeout)
+        F.pmod(F.xxhash64(machine), F.lit(MACHINE_GROUPS)).alias("machines"), F.floor(at / CELL_SECONDS).cast("long").alias("cell"),
+        machine.alias("machine"), at.alias("at"), "source", "line_no", "is_start", "is_end")
+    changes = kept.groupBy("machines", "cell").applyInPandasWithState(_changed_cells, CELLS, "lines binary", "update", GroupStateTimeout.NoTimeout)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch", F.lit(batch_id)), f"{root}/cells", batch_id)

@@ -19,7 +19,7 @@ from ballotlens.runtime import shared_root
 _BATCH_PREFIX = "batch_id="
 # Layout version of job folders; bumped when a job's stored layout changes,
 # so a new release never resumes from state it cannot read.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:

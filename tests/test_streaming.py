@@ -15,7 +15,7 @@ from ballotlens.plans import logs
 from ballotlens.plans.common import unique_typed_log
 from ballotlens.streaming import file_state, machine_state
 from ballotlens.streaming.workspace import committed_batches
-from tests.helpers import LOG_COLUMNS, LOG_SCHEMA, rows_of
+from tests.helpers import LOG_COLUMNS, LOG_SCHEMA, rows_of, write_log
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,16 @@ def test_windowed_votes_stream(spark, sf001, landing, tmp_path):
     assert sum(r.votes for r in rows) == counted
     assert {r.closed for r in rows} == {True, False}
     assert all((r.window_end - r.window_start).total_seconds() == 600 for r in rows)
+
+
+def test_machines_share_the_state_of_a_cell(spark, tmp_path):
+    """Made-up minute in which 300 machines count a vote each: no state for every one of them."""
+    rows = [("f%d" % i, k, f"27/10/2024 08:00:{10 + 3 * k:02d}", "INFO", str(2000 + i), "VOTA", text, None)
+            for i in range(300) for k, text in enumerate(("Eleitor foi habilitado", "O voto do eleitor foi computado"))]
+    write_log(str(tmp_path / "in"), rows)
+    root = str(tmp_path / "out")
+    machine_state.stream_fast_vote_report(spark, str(tmp_path / "in"), root)
+    got = machine_state.current_report(spark, root, min_count=1)
+    assert rows_of(got) == [(2000 + i, 3, 1) for i in range(300)]
+    states = spark.read.format("statestore").load(f"{root}/checkpoint")
+    assert 0 < states.count() <= machine_state.MACHINE_GROUPS
