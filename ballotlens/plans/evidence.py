@@ -19,6 +19,9 @@ from ballotlens.plans.oracle_sql import PAIRS_CTE, PARSED_CTE, with_ctes
 
 # ---------------------------------------------------------------- lines behind reported votes
 
+# A report of no more rows goes to every task.
+MAX_BROADCAST_REPORT = 1_000_000
+
 
 def fast_vote_evidence(spark: SparkSession, data_dir: str, limit_sec: int = 5, min_count: int = 10,
                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -31,8 +34,12 @@ def fast_vote_evidence(spark: SparkSession, data_dir: str, limit_sec: int = 5, m
     fast = logs.vote_pairs(spark, data_dir, chunk_rows=chunk_rows).where(F.col("duration_sec").between(0, limit_sec))
     fast = kept_result(fast.withColumn("dev_key", device_key("device_id")))
     report = votes.fast_vote_counts(fast, limit_sec=limit_sec, min_count=min_count, keys=("dev_key",))
-    reported = fast.join(report.select("dev_key", "duration_sec"), ["dev_key", "duration_sec"], "left_semi")
+    report = kept_result(report.select("dev_key", "duration_sec"))
     machines = report.select("dev_key").distinct()
+    # Else all lines of a code that many machines share would meet in one task.
+    if report.count() <= MAX_BROADCAST_REPORT:
+        report, machines = F.broadcast(report), F.broadcast(machines)
+    reported = fast.join(report, ["dev_key", "duration_sec"], "left_semi")
 
     def of_reported(typed: DataFrame) -> DataFrame:
         timed = typed.where("event_ts IS NOT NULL").withColumn("dev_key", device_key("device_id"))

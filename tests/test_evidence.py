@@ -55,6 +55,17 @@ def test_evidence_against_a_walk_over_each_machine(spark, tmp_path, chunk_rows):
     assert sum(row.occurrences for row in report) == len(counted)
 
 
+def test_lines_of_a_shared_code_are_not_gathered_to_find_reported_machines(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = evidence.fast_vote_evidence(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("chunk_rows", [1, 5, 1_000_000])
 def test_rhythms_against_brute_force(spark, chunk_rows):
     r = random.Random(3)
