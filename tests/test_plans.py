@@ -2,7 +2,14 @@
 in the JVM, and the ordered scans shuffle the lines a bounded number of
 times."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from ballotlens.plans import logs
+from ballotlens.sources.tables import log_lines
+from tests.helpers import LOG_SCHEMA
 
 
 def plan_text(df):
@@ -40,3 +47,22 @@ def test_header_changes_reuse_the_scan_partitioning(spark, sf001):
     # copies removed, then one shuffle by file for both ordered scans
     assert text.count("Exchange hashpartitioning") == 2
     assert "SortMergeJoin" not in text
+
+
+def test_a_task_reads_a_bounded_part_of_the_log(spark, tmp_path):
+    # Made-up check codes that hardly compress: about 20 MB in row groups of 1 MB.
+    codes = [os.urandom(500).hex() for _ in range(40_000)]
+    none = pa.nulls(len(codes), pa.string())
+    table = pa.table([none, pa.array(range(len(codes))), *[none] * 5, codes], schema=LOG_SCHEMA)
+    pq.write_table(table, tmp_path / "log_lines.parquet", row_group_size=2000, compression="zstd", use_dictionary=False)
+    wide = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+    before = {name: spark.conf.get(name, None) for name in wide}
+    try:
+        for name, value in wide.items():
+            spark.conf.set(name, value)
+        assert log_lines(spark, str(tmp_path)).rdd.getNumPartitions() >= 3
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+        assert log_lines(spark, str(tmp_path)).rdd.getNumPartitions() >= 10
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
