@@ -214,18 +214,21 @@ def first_deliveries(archives: DataFrame) -> DataFrame:
     return archives.join(first, "archive_id", "left_semi")
 
 
-def expand_archives(archives: DataFrame, with_content: bool = True, once_per_path: bool = True) -> DataFrame:
+def expand_archives(archives: DataFrame, with_content: bool = True, once_per_path: bool = True,
+                    tasks: int | None = None) -> DataFrame:
     """Expand delivered archives (``path``, ``content``, ...) into entry rows
     (see ``ENTRY_SCHEMA``): outer members, logs, registry CSV members and
     errors. Two stages: archives are spread over tasks by id and each outer
     archive is verified and split into its members; the ``jez`` members are
     then spread over tasks again and expanded, so the inner work of one large
-    delivery runs in parallel."""
+    delivery runs in parallel. Each stage has ``tasks`` tasks, by default as
+    many as the session's shuffles."""
+    number = [tasks] if tasks else []
     src = first_deliveries(archives) if once_per_path else archives
-    src = src.repartition("archive_id").select(F.col("path").alias("archive"), "content")
+    src = src.repartition(*number, "archive_id").select(F.col("path").alias("archive"), "content")
     outer = src.mapInPandas(_outer_stage(with_content), ENTRY_SCHEMA)
     # Spread the inner archives of large deliveries over tasks.
-    return outer.repartition("archive", "member").mapInPandas(_inner_stage(with_content), ENTRY_SCHEMA)
+    return outer.repartition(*number, "archive", "member").mapInPandas(_inner_stage(with_content), ENTRY_SCHEMA)
 
 
 def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,6 +13,7 @@ part-way is invisible to readers and is redone in full on restart.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 
@@ -54,6 +55,10 @@ SESSION_COLUMNS = ["source", "end_line_no", "dataset", "wave", "start_line_no",
                    "start_ts", "end_ts", "duration_sec", "elapsed_sec_part"]
 
 
+#: Archives of a batch that one task opens.
+TASK_ARCHIVE_BYTES = 4 << 20
+
+
 def archive_schema(spark: SparkSession, source_glob: str) -> T.StructType:
     return spark.read.parquet(source_glob).schema
 
@@ -69,6 +74,13 @@ def _new_archives(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
     return batch.join(first.select(F.col("f.archive_id").alias("archive_id")), "archive_id", "left_semi")
 
 
+def _expansion_tasks(new: DataFrame) -> int:
+    """How many tasks open a batch's archives. Entries are kept with the partitions they are made in,
+    so a small batch would otherwise have mostly empty tasks in every step that reads them."""
+    size = new.agg(F.sum(F.length("content"))).first()[0] or 0
+    return max(new.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_ARCHIVE_BYTES))
+
+
 def run_archive_stream(
     spark: SparkSession,
     source_glob: str,
@@ -91,7 +103,7 @@ def run_archive_stream(
         new = _new_archives(spark, batch, root, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             arrivals = new.select(F.col("path").alias("archive"), "arrived_ts")
-            entries = expand_archives(new, once_per_path=False).persist(StorageLevel.MEMORY_AND_DISK)
+            entries = expand_archives(new, once_per_path=False, tasks=_expansion_tasks(new)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 on_new(entries, arrivals, batch_id)
                 write_batch(arrivals, f"{root}/ledger", batch_id)

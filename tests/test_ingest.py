@@ -51,6 +51,19 @@ def test_ingest_matches_batch_and_reruns_add_nothing(spark, landing, batch_dir,
                                 .collect())
 
 
+def test_small_batches_are_opened_by_few_tasks(spark, landing, tmp_path, monkeypatch):
+    tasks = []
+    expand = archive_ingest.expand_archives
+    monkeypatch.setattr(archive_ingest, "expand_archives", lambda *a, **k: tasks.append(k["tasks"]) or expand(*a, **k))
+    archive_ingest.ingest_archives(spark, landing, str(tmp_path / "few"))
+    size = sum(len(row[3]) for row in ARCHIVES)
+    monkeypatch.setattr(archive_ingest, "TASK_ARCHIVE_BYTES", size // (3 * spark.sparkContext.defaultParallelism))
+    archive_ingest.ingest_archives(spark, landing, str(tmp_path / "many"))
+    assert tasks[0] == spark.sparkContext.defaultParallelism < tasks[1]
+    assert rows_of(archive_ingest.ingested_lines(spark, str(tmp_path / "few"))) == rows_of(
+        archive_ingest.ingested_lines(spark, str(tmp_path / "many")))
+
+
 def test_restart_after_stop(spark, landing, batch_dir, tmp_path):
     root = str(tmp_path / "ingest")
     archive_ingest.ingest_archives(spark, landing, root, max_files_per_trigger=1, stop_after_batches=2)
