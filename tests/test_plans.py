@@ -3,10 +3,12 @@ in the JVM, and the ordered scans shuffle the lines a bounded number of
 times."""
 
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ballotlens import runtime
 from ballotlens.plans import logs
 from ballotlens.sources.tables import log_lines
 from tests.helpers import LOG_SCHEMA
@@ -66,3 +68,21 @@ def test_a_task_reads_a_bounded_part_of_the_log(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_shuffles_have_more_partitions_for_larger_logs(spark, sf001, monkeypatch):
+    def started():
+        text = plan_text(log_lines(spark, sf001).distinct())
+        return int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", text)[1])
+
+    before = spark.conf.get(runtime.INITIAL_PARTITIONS, None)
+    size = os.path.getsize(os.path.join(sf001, "log_lines.parquet"))
+    try:
+        spark.conf.unset(runtime.INITIAL_PARTITIONS)
+        assert started() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        monkeypatch.setattr(runtime, "SHUFFLED_BYTES", size // 50)
+        assert started() >= 50
+        monkeypatch.setattr(runtime, "SHUFFLED_BYTES", size // 20)
+        assert started() >= 50
+    finally:
+        spark.conf.unset(runtime.INITIAL_PARTITIONS) if before is None else spark.conf.set(runtime.INITIAL_PARTITIONS, before)
